@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 def equal_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Bin number 1..bins of x in [lo, hi]: half-open bins, the last closed.
-    Values outside the range give null."""
+    Values outside the range give null.
+
+    The floor estimate is corrected by one step against the edges
+    lo + k·(hi − lo)/bins, so a value exactly on a reported edge always lands
+    in the bin that edge opens, whatever the rounding of the division.
+    """
     width = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((x - lo) / width).cast("int") + 1
+    raw = F.least(F.greatest(F.floor((x - lo) / width).cast("int") + 1, F.lit(1)), F.lit(bins))
+    down = F.when(x < lo + (raw - 1) * width, 1).otherwise(0)
+    up = F.when((raw < bins) & (x >= lo + raw * width), 1).otherwise(0)
     return (F.when((x < lo) | (x > hi), F.lit(None).cast("int"))
             .when(x == hi, F.lit(bins))
-            .otherwise(F.least(raw, F.lit(bins))))
+            .otherwise(raw - down + up))
 
 
 def value_ranges(df: DataFrame, x: str, group: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cauce.functions import special
-from cauce.operators.histograms import equal_bin, value_ranges
+from cauce.operators.histograms import equal_bin, histogram_fixed, value_ranges
 from cauce.operators.ordering import cumulative_sums, interpolated_quantiles
 
 
@@ -275,34 +275,31 @@ def normal_qq(df: DataFrame, x: str, buckets: int = 64) -> DataFrame:
     return pts.crossJoin(F.broadcast(line))
 
 
-def binned_normality(df: DataFrame, x: str, bins: int = 10, critical_constant: float = 1.223) -> DataFrame:
+def binned_normality(df: DataFrame, x: str, group: Sequence[str] = (), bins: int = 10,
+                     critical_constant: float = 1.223) -> DataFrame:
     """Binned Kolmogorov–Smirnov check against a normal fitted to the binned
-    data, each bin taken at its upper edge: one row (n, mean, sd, d, critical,
-    reject)."""
+    data, each bin taken at its upper edge: per group (n, mean, sd, d,
+    critical, reject).  Work after the bin counts touches ``bins`` rows per
+    group."""
+    group = _g(group)
     data = df.where(F.col(x).isNotNull())
-    rng = data.agg(F.min(F.col(x).cast("double")).alias("__lo"), F.max(F.col(x).cast("double")).alias("__hi"),
-                   F.count(F.lit(1)).alias("n"))
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
-    counts = (data.crossJoin(F.broadcast(rng))
-              .withColumn("bin", F.when(F.col("__hi") == F.col("__lo"), F.lit(bins))
-                          .otherwise(equal_bin(F.col(x).cast("double"), F.col("__lo"), F.col("__hi"), bins)))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("c")))
-    edges = (rng.select("n", "__lo", "__hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-             .join(counts, "bin", "left").fillna(0, ["c"])
-             .withColumn("e", F.when(F.col("bin") == bins, F.col("__hi")).otherwise(F.col("__lo") + F.col("bin") * width)))
-    w = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)  # `bins` rows only
-    moments = edges.agg(F.first("n").alias("n"), (F.sum(F.col("c") * F.col("e")) / F.first("n")).alias("mean"))
-    with_m = edges.crossJoin(moments.select(F.col("mean").alias("__mean")))
-    sd = with_m.agg(F.sqrt(F.sum(F.col("c") * F.pow(F.col("e") - F.col("__mean"), 2))
-                           / (F.first("n") - 1)).alias("sd"))
-    stats = moments.crossJoin(sd)
-    cdf = (edges.withColumn("F", F.sum("c").over(w) / F.col("n")).crossJoin(stats.select(
-        F.col("mean").alias("__m"), F.col("sd").alias("__sd")))
-           .agg(F.max(F.abs(F.col("F") - special.normal_cdf((F.col("e") - F.col("__m")) / F.col("__sd")))).alias("d")))
+    rng = data.groupBy(*group).agg(F.min(F.col(x).cast("double")).alias("lo"),
+                                   F.max(F.col(x).cast("double")).alias("hi"))
+    hist = histogram_fixed(data, x, bins, group, ranges=rng)
+    w = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    wg = Window.partitionBy(*group)
+    e, c = F.col("hi"), F.col("n")
+    step1 = hist.select(*group, "bin", e.alias("e"), c.alias("c"), F.sum(c).over(wg).alias("__n"),
+                        F.sum(c).over(w).alias("__cum"))
+    step2 = step1.withColumn("__mean", F.sum(F.col("c") * F.col("e")).over(wg) / F.col("__n"))
+    step3 = step2.withColumn("__sd", F.sqrt(F.sum(F.col("c") * F.pow(F.col("e") - F.col("__mean"), 2)).over(wg)
+                                             / (F.col("__n") - 1)))
+    gap = F.abs(F.col("__cum") / F.col("__n") - special.normal_cdf((F.col("e") - F.col("__mean")) / F.col("__sd")))
+    out = step3.withColumn("__gap", gap).groupBy(*group).agg(
+        F.first("__n").alias("n"), F.first("__mean").alias("mean"), F.first("__sd").alias("sd"),
+        F.max("__gap").alias("d"))
     ok = (F.col("n") >= 2) & (F.col("sd") > 0)
-    out = stats.crossJoin(cdf)
     critical = F.lit(critical_constant) / F.sqrt(F.col("n").cast("double"))
-    return out.select(F.col("n").cast("long").alias("n"), F.when(F.col("n") >= 1, F.col("mean")).alias("mean"),
-                      F.when(ok, F.col("sd")).alias("sd"), F.when(ok, F.col("d")).alias("d"),
-                      F.when(F.col("n") >= 1, critical).alias("critical"),
+    return out.select(*group, F.col("n").cast("long").alias("n"), F.col("mean"), F.when(ok, F.col("sd")).alias("sd"),
+                      F.when(ok, F.col("d")).alias("d"), critical.alias("critical"),
                       F.when(ok, F.col("d") > critical).alias("reject"))

@@ -16,6 +16,15 @@ def session_date_sql(column: str) -> str:
     return _DATE.format(c=column)
 
 
+def equal_bin_sql(x: str, lo: str, hi: str, bins: int) -> str:
+    """Equal-width bin 1..bins, the last closed, corrected against the edges."""
+    w = f"(({hi} - {lo}) / {float(bins)})"
+    raw = f"least(greatest(cast(floor(({x} - {lo}) / {w}) as int) + 1, 1), {bins})"
+    return (f"(case when {x} = {hi} then {bins} else {raw} "
+            f"- (case when {x} < {lo} + ({raw} - 1) * {w} then 1 else 0 end) "
+            f"+ (case when {raw} < {bins} and {x} >= {lo} + {raw} * {w} then 1 else 0 end) end)")
+
+
 ACTIVITY_LEADERBOARD_SQL = f"""
 with roster as (
   select distinct email, full_name, country from athletes
@@ -72,8 +81,7 @@ with r as (select sport, case when min(heart_rate) = max(heart_rate) then min(he
                   case when min(heart_rate) = max(heart_rate) then max(heart_rate) + 0.5 else max(heart_rate) end as hi
            from {_HR} group by 1),
 b as (select r.sport, r.lo, r.hi, g.bin from r, (select unnest(range(1, 21)) as bin) g),
-x as (select h.sport, case when h.heart_rate = r.hi then 20
-                           else least(cast(floor((h.heart_rate - r.lo) / ((r.hi - r.lo) / 20.0)) as int) + 1, 20) end as bin
+x as (select h.sport, {equal_bin_sql('h.heart_rate', 'r.lo', 'r.hi', 20)} as bin
       from {_HR} h join r using (sport)),
 c as (select sport, bin, count(*) as n from x group by 1, 2),
 t as (select sport, count(*) as total from {_HR} group by 1)
