@@ -211,3 +211,19 @@ def run_distance_approx_quantiles(spark: SparkSession, base_dir: str, accuracy:
                                   F.percentile_approx("distance_m", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select("email", "n", *[F.col("q")[i].cast("double").alias(name)
                                     for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+def merge_roster(target: DataFrame | None, export: DataFrame) -> DataFrame:
+    """Upsert a roster export into the athlete table by email: emails in the
+    export replace their rows, others are kept.  Re-running with the same
+    export changes nothing."""
+    incoming = export.groupBy("email").agg(F.first("full_name").alias("full_name"),
+                                           F.first("country").alias("country"))
+    if target is None:
+        return incoming
+    kept = target.join(incoming.select("email"), "email", "left_anti")
+    return kept.unionByName(incoming)
+
+
+def athlete_roster_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_roster(None, read_table(spark, base_dir, "athletes"))

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cauce.functions.random import uniform
 from cauce.operators import histograms, stats
+from cauce.operators.features import minmax_scale, zscore
+from cauce.operators.ordering import top_n_per_group
 from cauce.sources.tables import WINE_MEASUREMENTS, read_table
 
 
@@ -58,3 +61,32 @@ def wine_normal_qq(spark: SparkSession, base_dir: str) -> DataFrame:
 def wine_pair_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     out = histograms.histogram_2d(distinct_samples(spark, base_dir), "alcohol", "volatile_acidity", bins)
     return out.select("alcohol_bin", F.col("volatile_acidity_bin").alias("acidity_bin"), "n")
+
+
+MODEL_FEATURES = ("alcohol", "volatile_acidity", "sulphates", "citric_acid", "total_sulfur_dioxide")
+QUALITY_CAPS = {5: 120, 6: 120, 7: 100}
+
+
+def cap_classes(df: DataFrame, label: str, key: str, caps: dict, keep: float = 4 / 9, seed: int = 2024) -> DataFrame:
+    """Visit the rows of each capped class in ``key`` order, keep each with
+    probability ``keep`` (a seeded draw per key) until the cap is reached;
+    other classes pass whole.  The row-number filter is planned as a group
+    limit, so each task sends at most ``cap`` rows per class to the shuffle
+    however large the class."""
+    capped = df.where(F.col(label).isin(list(caps)))
+    drawn = capped.where(uniform(seed, key) < keep)
+    limit = F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))])
+    from pyspark.sql import Window
+    w = Window.partitionBy(label).orderBy(key)
+    kept = (drawn.withColumn("__rn", F.row_number().over(w))
+            .where(F.col("__rn") <= F.element_at(limit, F.col(label))).drop("__rn"))
+    return df.where(~F.col(label).isin(list(caps)) | F.col(label).isNull()).unionByName(kept)
+
+
+def wine_feature_table(spark: SparkSession, base_dir: str, seed: int = 2024) -> DataFrame:
+    """Min-max then z-score (population) every measurement to 6 places, cap
+    qualities 5, 6 and 7, and keep five model features."""
+    rows = distinct_samples(spark, base_dir).dropna()
+    scaled = zscore(minmax_scale(rows, list(WINE_MEASUREMENTS), 6), list(WINE_MEASUREMENTS), 6)
+    kept = cap_classes(scaled, "quality", "sample_id", QUALITY_CAPS, seed=seed)
+    return kept.select("sample_id", *MODEL_FEATURES, "quality")
