@@ -90,3 +90,62 @@ def wine_feature_table(spark: SparkSession, base_dir: str, seed: int = 2024) ->
     scaled = zscore(minmax_scale(rows, list(WINE_MEASUREMENTS), 6), list(WINE_MEASUREMENTS), 6)
     kept = cap_classes(scaled, "quality", "sample_id", QUALITY_CAPS, seed=seed)
     return kept.select("sample_id", *MODEL_FEATURES, "quality")
+
+
+def knn_validation_curve(rows: DataFrame, key: str, features, label: str, ks=range(1, 50), seed: int = 42):
+    """Train and test accuracy of k-nearest-neighbour voting for every k, from
+    one exact neighbour search of up to max(k) neighbours per row."""
+    from cauce.operators import models
+
+    train, test = models.seeded_split(rows, key, seed)
+    kmax = max(ks)
+    queries = train.select(key, *features).unionByName(test.select(key, *features))
+    neigh = models.nearest_neighbours(train, queries, key, features, label, kmax)
+    preds = models.knn_curve(neigh, None, ks)
+    truth = (train.select(F.col(key).alias("q"), F.col(label).alias("y"), F.lit("train").alias("part"))
+             .unionByName(test.select(F.col(key).alias("q"), F.col(label).alias("y"), F.lit("test").alias("part"))))
+    acc = (preds.join(truth, "q").groupBy("k", "part")
+           .agg(F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("acc")))
+    return acc.groupBy("k").pivot("part", ["train", "test"]).agg(F.first("acc")).select(
+        F.col("k").cast("int").alias("k"), F.col("train").alias("train_accuracy"), F.col("test").alias("test_accuracy"))
+
+
+def mark_chosen(curve: DataFrame, param: str) -> DataFrame:
+    """Flag the parameter with the largest test ÷ |train − test| (zero gap
+    wins, smallest parameter on ties)."""
+    from cauce.operators.evaluation import select_by_gap
+
+    best = curve.agg(F.min_by(param, select_by_gap(curve, param)).alias("__best"))
+    return curve.crossJoin(best).withColumn("chosen", F.col(param) == F.col("__best")).drop("__best")
+
+
+def wine_quality_knn(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = wine_feature_table(spark, base_dir)
+    curve = knn_validation_curve(rows, "sample_id", list(MODEL_FEATURES), "quality")
+    return mark_chosen(curve, "k")
+
+
+def wine_quality_network(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Feed-forward network 5-128-64-9 predicting quality 0..8 from the five
+    prepared features; accuracy and weighted F1 on held-out rows."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from cauce.operators import models
+    from cauce.session import workspace
+
+    rows = wine_feature_table(spark, base_dir).withColumn("label", F.col("quality").cast("double"))
+    rows = models.assemble(rows, list(MODEL_FEATURES))
+    train, test = models.seeded_split(rows, "sample_id", seed)
+    mlp = MultilayerPerceptronClassifier(layers=[len(MODEL_FEATURES), 128, 64, 9], maxIter=200, seed=seed,
+                                         blockSize=128)
+    model = mlp.fit(train)
+    model.write().overwrite().save(model_dir or f"{workspace(spark, 'wine-network')}/model")
+    pred = model.transform(test)
+    f1 = MulticlassClassificationEvaluator(metricName="weightedFMeasure").evaluate(pred)
+    summary = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+                       F.count(F.lit(1)).cast("double").alias("test_rows"))
+    return summary.select(F.explode(F.array(
+        F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
+        F.struct(F.lit("weighted_f1").alias("metric"), F.lit(float(f1)).alias("value")),
+        F.struct(F.lit("test_rows").alias("metric"), F.col("test_rows").alias("value")))).alias("m")).select("m.*")
