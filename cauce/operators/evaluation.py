@@ -31,14 +31,14 @@ def per_class_scores(df: DataFrame, actual: str, predicted: str, classes: Sequen
     """(class_label, precision, recall, f1, support) with 0/0 taken as 0; one
     aggregate pass."""
     aggs = []
-    for c in classes:
-        aggs += [F.count_if((F.col(actual) == c) & (F.col(predicted) == c)).alias(f"tp{c}"),
-                 F.count_if(F.col(predicted) == c).alias(f"pp{c}"),
-                 F.count_if(F.col(actual) == c).alias(f"ap{c}")]
+    for i, c in enumerate(classes):
+        aggs += [F.count_if((F.col(actual) == c) & (F.col(predicted) == c)).alias(f"tp_{i}"),
+                 F.count_if(F.col(predicted) == c).alias(f"pp_{i}"),
+                 F.count_if(F.col(actual) == c).alias(f"ap_{i}")]
     wide = df.agg(*aggs)
     rows = []
-    for c in classes:
-        tp, pp, ap = F.col(f"tp{c}"), F.col(f"pp{c}"), F.col(f"ap{c}")
+    for i, c in enumerate(classes):
+        tp, pp, ap = F.col(f"tp_{i}"), F.col(f"pp_{i}"), F.col(f"ap_{i}")
         p = F.coalesce(F.try_divide(tp.cast("double"), pp), F.lit(0.0))
         r = F.coalesce(F.try_divide(tp.cast("double"), ap), F.lit(0.0))
         f1 = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))

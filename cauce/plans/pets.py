@@ -61,3 +61,124 @@ def pet_count_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
         cnt = F.when(F.col(f) == 0, F.col(f"{f}_0")).otherwise(F.col(f"{f}_1"))
         score = score * F.coalesce(F.try_divide(cnt, F.col("nc")), F.lit(0.0))
     return joined.select("label", *BINARY, score.cast("double").alias("score"))
+
+
+# ---- adoption classifiers -------------------------------------------------------
+
+def adoption_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct pets with a 0/1 label and no missing feature."""
+    pets = distinct_pets(spark, base_dir).where(F.col(LABEL).isin("0", "1"))
+    return pets.dropna(subset=[*CATEGORIES, *NUMERIC])
+
+
+def balance_classes(df: DataFrame, label: str, key: str, seed: int = 17) -> DataFrame:
+    """Keep the minority class whole and sample the majority at minority ÷
+    majority by a seeded draw per key (sizes end up roughly equal)."""
+    from cauce.functions.random import uniform
+
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
+    frac = counts.agg(F.min("__n").alias("__min"))
+    rates = counts.crossJoin(frac).select(label, (F.col("__min") / F.col("__n")).alias("__rate"))
+    return df.join(F.broadcast(rates), label).where(uniform(seed, key) < F.col("__rate")).drop("__rate")
+
+
+def adoption_pipeline_stages():
+    """Encoders and scaler; all are fitted on the rows given to ``fit``."""
+    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+
+    indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_idx" for c in CATEGORIES],
+                            stringOrderType="frequencyDesc", handleInvalid="keep")
+    onehot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES],
+                           dropLast=False, handleInvalid="keep")
+    numeric = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric")
+    scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=False, withStd=True)
+    features = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORIES], "numeric_scaled"], outputCol="features")
+    label = StringIndexer(inputCol=LABEL, outputCol="label", stringOrderType="alphabetAsc")
+    return label, [indexer, onehot, numeric, scaler, features]
+
+
+def fit_adoption_models(spark: SparkSession, base_dir: str, seed: int = 42, kinds=("svm", "forest"),
+                        parallelism: int = 4):
+    """Balance, split 80/20 by a seeded draw per pet_id, then tune each model
+    by 5-fold cross-validated accuracy with folds drawn per pet_id.  Returns
+    (test rows, {kind: fitted PipelineModel})."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.feature import IndexToString
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from cauce.operators import models
+    from cauce.session import cut_lineage
+
+    rows = balance_classes(adoption_rows(spark, base_dir), LABEL, "pet_id")
+    train, test = models.seeded_split(rows, "pet_id", seed)
+    train = cut_lineage(models.with_folds(train, "pet_id", seed + 1, 5))
+    test = cut_lineage(test)
+    label_indexer, stages = adoption_pipeline_stages()
+    label_model = label_indexer.fit(train)
+    svm, forest = LinearSVC(), RandomForestClassifier(seed=seed)
+    grids = {"svm": (svm, ParamGridBuilder().addGrid(svm.maxIter, [10, 20]).addGrid(svm.regParam, [0.1, 0.01]).build()),
+             "forest": (forest, ParamGridBuilder().addGrid(forest.numTrees, [5, 20])
+                        .addGrid(forest.maxDepth, [2, 10]).build())}
+    fitted = {}
+    for kind in kinds:
+        est, grid = grids[kind]
+        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=5,
+                            parallelism=parallelism,
+                            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), seed=seed)
+        to_text = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=label_model.labels)
+        pipeline = Pipeline(stages=[label_model, *stages, cv, to_text])
+        fitted[kind] = pipeline.fit(train)
+    return test, fitted
+
+
+def pet_adoption_classification(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test-set accuracy, weighted precision, recall, F1 and ROC AUC of the
+    tuned linear SVM and random forest; predictions and models are stored."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+
+    from cauce.operators import evaluation
+    from cauce.session import workspace
+
+    out_dir = out_dir or workspace(spark, "adoption")
+    test, fitted = fit_adoption_models(spark, base_dir)
+    frames = []
+    for kind, model in fitted.items():
+        pred = model.transform(test)
+        score = vector_to_array("rawPrediction")[1]
+        stored = pred.select("pet_id", "label", "prediction", score.alias("score"))
+        stored.write.mode("overwrite").parquet(f"{out_dir}/predictions_{kind}")
+        model.write().overwrite().save(f"{out_dir}/model_{kind}")
+        stored = spark.read.parquet(f"{out_dir}/predictions_{kind}")
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                            metricName="areaUnderROC").evaluate(stored)
+        prf = evaluation.weighted_prf(stored, "label", "prediction", [0.0, 1.0])
+        frames.append(prf.select(F.explode(F.array(
+            F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
+            F.struct(F.lit("weighted_precision").alias("metric"), F.col("weighted_precision").alias("value")),
+            F.struct(F.lit("weighted_recall").alias("metric"), F.col("weighted_recall").alias("value")),
+            F.struct(F.lit("weighted_f1").alias("metric"), F.col("weighted_f1").alias("value")),
+            F.struct(F.lit("auc").alias("metric"), F.lit(float(auc)).alias("value")))).alias("m"))
+            .select(F.lit(kind).alias("model"), "m.metric", "m.value"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def adoption_model_roundtrip(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Save the tuned forest pipeline, load it back and predict the test rows
+    with both; predictions are the original label text."""
+    from pyspark.ml import PipelineModel
+
+    from cauce.session import workspace
+
+    test, fitted = fit_adoption_models(spark, base_dir, kinds=("forest",))
+    path = model_dir or f"{workspace(spark, 'adoption-roundtrip')}/forest"
+    fitted["forest"].write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    a = fitted["forest"].transform(test).select("pet_id", F.col("predicted_status").alias("prediction"))
+    b = loaded.transform(test).select("pet_id", F.col("predicted_status").alias("prediction_reloaded"))
+    return a.join(b, "pet_id")
