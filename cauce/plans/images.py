@@ -256,3 +256,80 @@ def corrupt(pixels: Column, image_id: Column, seed: int, p0: float = 0.3, p1: fl
 def image_corruption(spark: SparkSession, base_dir: str, seed: int = 7, p0: float = 0.3, p1: float = 0.6) -> DataFrame:
     imgs = images_with_pixels(spark, base_dir)
     return imgs.select("image_id", "label", corrupt(F.col("pixels"), F.col("image_id"), seed, p0, p1).alias("pixels"))
+
+
+# ---- networks and model comparison ------------------------------------------
+
+def image_digit_network(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = 42,
+                        max_iter: int = 100) -> DataFrame:
+    """Feed-forward network 1024-512-512-10 on pixel ÷ 255, trained on the
+    'train' split; test accuracy, mean cross-entropy and test row count."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from cauce.operators.evaluation import log_loss
+    from cauce.session import cut_lineage, workspace
+
+    def prepared(df):
+        return df.where(F.col("label").isNotNull()).select(
+            "image_id", F.col("label").cast("double").alias("label"),
+            array_to_vector(F.transform("pixels", lambda x: x / 255.0)).alias("features"))
+
+    train = cut_lineage(prepared(training_images(spark, base_dir)))
+    test = cut_lineage(prepared(test_images(spark, base_dir)))
+    mlp = MultilayerPerceptronClassifier(layers=[PIXELS, 512, 512, 10], maxIter=max_iter, seed=seed, blockSize=128)
+    model = mlp.fit(train)
+    model.write().overwrite().save(model_dir or f"{workspace(spark, 'digit-network')}/model")
+    pred = model.transform(test).withColumn("__p", vector_to_array("probability"))
+    p_true = F.element_at(F.col("__p"), F.col("label").cast("int") + 1)
+    summary = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+                       log_loss(pred, "label", p_true).alias("log_loss"),
+                       F.count(F.lit(1)).cast("double").alias("test_rows"))
+    return summary.select(F.explode(F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
+          for m in ("accuracy", "log_loss", "test_rows")])).alias("x")).select("x.*")
+
+
+def bayes_classifier_comparison(spark: SparkSession, base_dir: str, rounds: int = 30, seed: int = 99,
+                                out_dir: str | None = None) -> DataFrame:
+    """Both naive Bayes models over ``rounds`` seeded 70/30 splits.
+
+    The round is a group key of every fit and prediction, so all rounds run
+    as one distributed plan rather than thirty.  Outputs mean and population
+    deviation of accuracy per model, the two-sample KS statistic and p-value
+    between the accuracy samples, Jarque-Bera per model and the one-way F
+    across the two; per-round accuracies are stored.
+    """
+    from cauce.functions.random import uniform
+    from cauce.operators import stats
+    from cauce.session import cut_lineage, workspace
+
+    rows = usable_images(spark, base_dir).where(F.col("label").isNotNull()).select("image_id", "label", "pixels")
+    rnd = spark.range(rounds).select(F.col("id").cast("int").alias("round"))
+    tagged = rows.crossJoin(F.broadcast(rnd)).withColumn(
+        "__train", uniform(seed, "round", "image_id") < 0.7)
+    train = tagged.where("__train").drop("__train")
+    test = tagged.where(~F.col("__train")).drop("__train")
+    priors = class_priors(train, ["round"])
+    h = histogram_predict(test, histogram_model(train, ["round"]), priors, ["round"]).withColumn("model", F.lit("histogram"))
+    g = gaussian_predict(test, gaussian_model(train, ["round"]), priors, ["round"]).withColumn("model", F.lit("gaussian"))
+    truth = test.select("round", "image_id", "label")
+    acc = (h.unionByName(g).join(truth, ["round", "image_id"])
+           .groupBy("model", "round").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")))
+    path = f"{out_dir or workspace(spark, 'bayes-rounds')}/accuracies"
+    acc.write.mode("overwrite").parquet(path)
+    acc = spark.read.parquet(path)
+    per_model = acc.groupBy("model").agg(F.avg("accuracy").alias("mean_accuracy"),
+                                         F.stddev_pop("accuracy").alias("sd_accuracy"))
+    jb = stats.jarque_bera(acc, "accuracy", ["model"]).select("model", F.col("jb").alias("jb_statistic"))
+    ks = stats.ks_two_sample(acc.where("model = 'histogram'"), acc.where("model = 'gaussian'"), "accuracy", buckets=None)
+    anova = stats.anova_oneway(acc, "accuracy", "model")
+    model_rows = per_model.join(jb, "model").select("model", F.explode(F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
+          for m in ("mean_accuracy", "sd_accuracy", "jb_statistic")])).alias("x")).select("model", "x.*")
+    both = ks.crossJoin(anova.select(F.col("f").alias("anova_f"))).select(F.explode(F.array(
+        F.struct(F.lit("ks_statistic").alias("metric"), F.col("d").alias("value")),
+        F.struct(F.lit("ks_p").alias("metric"), F.col("p_value").alias("value")),
+        F.struct(F.lit("anova_f").alias("metric"), F.col("anova_f").alias("value")))).alias("x")).select(
+        F.lit("both").alias("model"), "x.*")
+    return model_rows.unionByName(both)
