@@ -47,7 +47,7 @@ def bin_counts(df: DataFrame, key: str, bins_col: Column, size: int) -> DataFram
 def _moment_cols(s0: Column, s1: Column, s2: Column, total: Column, digits: int = 3):
     """Rounded (P, mean, var) of a class from its integer sums."""
     d0, d1, d2 = s0.cast("decimal(38,0)"), s1.cast("decimal(38,0)"), s2.cast("decimal(38,0)")
-    p = s0.cast("double") / total.cast("double")
+    p = F.try_divide(s0.cast("double"), total.cast("double"))
     mean = F.when(s0 > 0, s1.cast("double") / s0.cast("double"))
     var = F.when(s0 > 0, (d2 * d0 - d1 * d1).cast("double") / F.pow(s0.cast("double"), 2))
     return F.bround(p, digits), F.bround(mean, digits), F.bround(var, digits)
@@ -102,10 +102,11 @@ def model_distance(bins: DataFrame, key: str, pieces: DataFrame, piece_of_bin: C
     to its piece.  Null when a piece that covers a bin lacks a positive P or
     var or a mean."""
     total = Window.partitionBy(key)
-    p = bins.withColumn("__p", F.col("n") / F.sum("n").over(total)).withColumn("piece", piece_of_bin)
+    p = bins.withColumn("__p", F.try_divide(F.col("n").cast("double"), F.sum("n").over(total))).withColumn(
+        "piece", piece_of_bin)
     joined = p.join(pieces, [key, "piece"], "left")
     ok = (F.col("P") > 0) & (F.col("var") > 0) & F.col("mean").isNotNull()
-    q = F.col("P") * normal_pdf_var(F.col("z").cast("double"), F.col("mean"), F.col("var"))
+    q = F.when(ok, F.col("P") * normal_pdf_var(F.col("z").cast("double"), F.col("mean"), F.col("var")))
     agg = joined.groupBy(key).agg(F.sum(F.sqrt(q * F.col("__p"))).alias("__bc"),
                                   F.count_if(~F.coalesce(ok, F.lit(False))).alias("__bad"))
     return agg.select(key, F.when((F.col("__bad") == 0) & (F.col("__bc") > 0), -F.log("__bc")).alias("distance"))

@@ -12,9 +12,9 @@ from cauce.sources.tables import read_table
 BINS = 300
 
 
-def rescaled(samples: F.Column) -> F.Column:
-    """v = (x − min) / (max − min) · 255 per sample, 0 for a constant clip."""
-    mn, mx = F.array_min(samples).cast("double"), F.array_max(samples).cast("double")
+def rescaled(samples: F.Column, mn: F.Column, mx: F.Column) -> F.Column:
+    """v = (x − min) / (max − min) · 255 per sample, 0 for a constant clip.
+    ``mn`` and ``mx`` must be plain columns computed once per row."""
     return F.transform(samples, lambda x: F.when(mx > mn, (x.cast("double") - mn) / (mx - mn) * 255.0)
                        .otherwise(F.lit(0.0)))
 
@@ -22,8 +22,10 @@ def rescaled(samples: F.Column) -> F.Column:
 def audio_clip_mask(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold each clip's rescaled samples over 300 unit bins and zero the
     samples above it; samples below or equal keep their original value."""
-    clips = read_table(spark, base_dir, "audio_clips").select("clip_id", "samples").withColumn(
-        "__v", rescaled(F.col("samples")))
+    clips = (read_table(spark, base_dir, "audio_clips").select("clip_id", "samples")
+             .withColumn("__mn", F.array_min("samples").cast("double"))
+             .withColumn("__mx", F.array_max("samples").cast("double"))
+             .withColumn("__v", rescaled(F.col("samples"), F.col("__mn"), F.col("__mx"))))
     bins = th.bin_counts(clips, "clip_id", F.transform("__v", lambda v: F.floor(v).cast("int")), BINS)
     costs = th.threshold_costs(bins, "clip_id")
     best = th.optimal_threshold(costs, "clip_id", clips.select("clip_id"))

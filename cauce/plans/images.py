@@ -73,7 +73,7 @@ def image_three_level(spark: SparkSession, base_dir: str, t1: int = T1, t2: int
     n = F.size(px).cast("double")
 
     def share(cond):
-        return F.size(F.filter(px, cond)) / n
+        return F.try_divide(F.size(F.filter(px, cond)).cast("double"), n)
 
     return imgs.select("image_id",
                        F.transform(px, lambda x: F.when(x < t1, 0).when(x > t2, 255).otherwise(130)).alias("pixels"),

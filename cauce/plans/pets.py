@@ -51,11 +51,12 @@ def pet_count_bayes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("nc"),
         *[F.count_if(F.col(f) == v).alias(f"{f}_{v}") for f in BINARY for v in (0, 1)])
     total = per.agg(F.sum("nc").alias("__N"))
-    labels = spark.createDataFrame([("0",), ("1",)], "label string")
-    combos = labels
-    for f in BINARY:
-        combos = combos.crossJoin(spark.createDataFrame([(0,), (1,)], f"{f} int"))
-    joined = combos.join(per, "label", "left").crossJoin(total)
+    import itertools
+
+    # The 16 (label, feature values) cells, as one small local table.
+    combos = spark.createDataFrame([(lab, *vals) for lab in ("0", "1") for vals in itertools.product((0, 1), repeat=3)],
+                                   "label string, " + ", ".join(f"{f} int" for f in BINARY)).coalesce(1)
+    joined = combos.join(F.broadcast(per), "label", "left").crossJoin(F.broadcast(total))
     score = F.coalesce(F.col("nc"), F.lit(0)) / F.col("__N")
     for f in BINARY:
         cnt = F.when(F.col(f) == 0, F.col(f"{f}_0")).otherwise(F.col(f"{f}_1"))
