@@ -61,9 +61,17 @@ def sales_metrics(lines: DataFrame) -> DataFrame:
     return scalars.unionByName(quart)
 
 
+def parsed_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed receipt files, checkpointed once in the shared checkpoint folder:
+    every report below reads the parsed rows several times, and parsing is
+    the only Python step."""
+    from cauce.session import cut_lineage
+
+    return cut_lineage(receipts.parse_receipt_files(read_table(spark, base_dir, "receipt_files")))
+
+
 def accepted_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = receipts.parse_receipt_files(read_table(spark, base_dir, "receipt_files"))
-    return receipts.sales_lines(parsed)
+    return receipts.sales_lines(parsed_receipts(spark, base_dir))
 
 
 @dataclass
@@ -98,7 +106,9 @@ def register_sales_job(files: DataFrame, out_dir: str | None = None) -> SalesRep
 
 
 def register_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return register_sales_job(read_table(spark, base_dir, "receipt_files")).metrics
+    from cauce.session import workspace
+
+    return register_sales_job(read_table(spark, base_dir, "receipt_files"), workspace(spark, "sales-report")).metrics
 
 
 def product_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,14 +123,24 @@ def receipt_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     return receipts.rejections(receipts.parse_receipt_files(read_table(spark, base_dir, "receipt_files")))
 
 
+def quarantine_rejected(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """List rejected files and copy them, with their text, to ``folder``."""
+    files = read_table(spark, base_dir, "receipt_files")
+    rejected = receipts.rejections(receipts.parse_receipt_files(files))
+    receipts.quarantine(files, rejected, folder)
+    return rejected
+
+
 def price_histogram_weighted(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Unit prices weighted by quantity sold over equal bins from the lowest to
     the highest price; density = weight ÷ (W × width), W the total weight."""
-    parsed = receipts.parse_receipt_files(read_table(spark, base_dir, "receipt_files"))
-    lines = receipts.receipt_lines(parsed).select(F.col("unit_price").cast("double").alias("x"),
-                                                  F.col("quantity").cast("long").alias("w"))
-    hist = histograms.histogram_fixed(lines, "x", bins, weight="w")
-    total = lines.agg(F.sum("w").alias("__W"))
+    lines = receipts.receipt_lines(parsed_receipts(spark, base_dir))
+    # Fold lines to one row per distinct price first; the histogram passes
+    # then read that small table.
+    prices = (lines.groupBy(F.col("unit_price").cast("double").alias("x"))
+              .agg(F.sum(F.col("quantity").cast("long")).alias("w")))
+    hist = histograms.histogram_fixed(prices, "x", bins, weight="w")
+    total = lines.agg(F.sum(F.col("quantity").cast("long")).alias("__W"))
     return (hist.crossJoin(F.broadcast(total))
             .select("bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("weight"),
                     F.when(F.col("__W") != 0, F.col("n") / (F.col("__W") * (F.col("hi") - F.col("lo"))))
@@ -131,7 +151,7 @@ def receipt_product_heavy_hitters(spark: SparkSession, base_dir: str, share: flo
     """Products holding at least ``share`` of all units.  Unit totals per
     product come from a partial aggregate, so the shuffle carries one row
     per product and task; the totals returned are exact."""
-    lines = receipts.receipt_lines(receipts.parse_receipt_files(read_table(spark, base_dir, "receipt_files")))
+    lines = receipts.receipt_lines(parsed_receipts(spark, base_dir))
     per = lines.groupBy("name").agg(F.sum(F.col("quantity").cast("long")).alias("units"))
     total = lines.agg(F.sum(F.col("quantity").cast("long")).alias("__U"))
     return (per.crossJoin(F.broadcast(total)).where(F.col("units") >= F.lit(share) * F.col("__U"))

@@ -64,11 +64,32 @@ def workspace(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint
+    folder and return the checkpointed frame.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed blocks; used before iterative model fitting.
+    The rows are persisted first so the checkpoint writes them without
+    computing the input a second time; the persisted copy is released once
+    the checkpoint exists.  Unlike cached blocks, the checkpoint survives
+    the loss of executors.  Used before a result is read several times:
+    model fitting, parsed documents.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions than that, so per-row Python work (document parsing, signal
+    histograms) runs in parallel.  Large inputs already have many partitions
+    and pass through untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
