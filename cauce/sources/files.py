@@ -37,3 +37,44 @@ def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None
         return spark.read.jdbc(url=url, table=table, column=partition_column, lowerBound=lower,
                                upperBound=upper, numPartitions=partitions, properties=props)
     return spark.read.jdbc(url=url, table=table, properties=props)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """CSV with inferred column types (for exploration; jobs declare schemas)."""
+    return spark.read.option("header", str(header).lower()).option("sep", sep).option("inferSchema", "true").csv(path)
+
+
+class SchemaRegistry:
+    """Pick a declared schema by the first registered name found in a path,
+    in registration order; an unknown path fails."""
+
+    def __init__(self, entries: list[tuple[str, T.StructType]]):
+        self.entries = list(entries)
+
+    def schema_for(self, path: str) -> T.StructType:
+        for name, schema in self.entries:
+            if name in path:
+                return schema
+        raise KeyError(f"no schema registered for {path!r}")
+
+    def read(self, spark: SparkSession, path: str, header: bool = False, sep: str = ",") -> DataFrame:
+        return read_csv_typed(spark, path, self.schema_for(path), header=header, sep=sep)
+
+
+def read_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Image files in ``folder`` as (origin, height, width, grey) with grey
+    levels 0.299R + 0.587G + 0.114B per pixel, row by row.  Spark's image
+    reader decodes in tasks; the conversion runs as column expressions over
+    the BGR bytes."""
+    raw = spark.read.format("image").option("dropInvalid", "true").load(folder)
+    img = raw.select("image.origin", "image.height", "image.width", "image.nChannels", "image.data")
+    from pyspark.sql import functions as F
+
+    n = F.col("height") * F.col("width")
+    px = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.when(
+        F.col("nChannels") >= 3,
+        F.round(F.lit(0.114) * F.conv(F.hex(F.substring("data", i * F.col("nChannels") + 1, 1)), 16, 10).cast("double")
+                + F.lit(0.587) * F.conv(F.hex(F.substring("data", i * F.col("nChannels") + 2, 1)), 16, 10).cast("double")
+                + F.lit(0.299) * F.conv(F.hex(F.substring("data", i * F.col("nChannels") + 3, 1)), 16, 10).cast("double"))
+    ).otherwise(F.conv(F.hex(F.substring("data", i + 1, 1)), 16, 10).cast("double")).cast("int"))
+    return img.select("origin", "height", "width", px.alias("grey"))
