@@ -44,3 +44,21 @@ def test_schema_registry_roundtrip(spark, tmp_path):
     import pytest
     with pytest.raises(KeyError):
         reg.schema_for("/elsewhere/file.csv")
+
+
+def _bmp(path, rows):
+    """Write a 24-bit BMP from rows of (r, g, b) pixels, top row first."""
+    import struct
+    h, w = len(rows), len(rows[0])
+    pad = (4 - (w * 3) % 4) % 4
+    body = b"".join(b"".join(bytes((b, g, r)) for r, g, b in row) + b"\0" * pad for row in reversed(rows))
+    header = struct.pack("<2sIHHI", b"BM", 54 + len(body), 0, 0, 54)
+    info = struct.pack("<IiiHHIIiiII", 40, w, h, 1, 24, 0, len(body), 2835, 2835, 0, 0)
+    path.write_bytes(header + info + body)
+
+
+def test_image_reader_grey_levels(spark, tmp_path):
+    _bmp(tmp_path / "a.bmp", [[(255, 255, 255), (0, 0, 0)], [(255, 0, 0), (0, 0, 255)]])
+    row = files.read_images(spark, str(tmp_path)).first()
+    assert (row.height, row.width) == (2, 2)
+    assert row.grey == [255, 0, round(0.299 * 255), round(0.114 * 255)]
