@@ -225,5 +225,14 @@ def merge_roster(target: DataFrame | None, export: DataFrame) -> DataFrame:
     return kept.unionByName(incoming)
 
 
-def athlete_roster_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return merge_roster(None, read_table(spark, base_dir, "athletes"))
+def athlete_roster_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the roster export into the athlete table at ``target`` (created
+    when absent) and return the new table version."""
+    from cauce.session import publish, workspace
+
+    target = target or f"{workspace(spark, 'athletes')}/table"
+    try:
+        current = spark.read.parquet(target)
+    except Exception:
+        current = None
+    return publish(merge_roster(current, read_table(spark, base_dir, "athletes")), "athletes", f"{target}-next")

@@ -89,9 +89,13 @@ def catalog_sales_etl(catalog: DataFrame, sales: DataFrame,
                             cleaning.null_profile(sales), cleaning.null_profile(sal))
 
 
-def game_catalog_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+def game_catalog_etl(spark: SparkSession, base_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """The ETL with both inputs and the result staged as Parquet tables."""
+    from cauce.session import workspace
+
+    stage = parquet_stage(staging_dir or workspace(spark, "catalog-etl"))
     return catalog_sales_etl(read_table(spark, base_dir, "game_catalog"),
-                             read_table(spark, base_dir, "game_sales")).result
+                             read_table(spark, base_dir, "game_sales"), stage).result
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -134,7 +138,9 @@ def game_catalog_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("n"))
                  .select(F.lit("product_rating").alias("column"), F.concat(F.lit("count_"), "flag").alias("measure"),
                          "value", "n"))
-    return counts.unionByName(by_rating)
+    from cauce.session import publish
+
+    return publish(counts.unionByName(by_rating), "catalog-profile")
 
 
 def catalog_score_nan_to_zero(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,5 +178,15 @@ def upsert_latest(target: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_snapshots(fresh)
 
 
-def game_sales_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return upsert_latest(None, read_table(spark, base_dir, "game_sales"))
+def game_sales_latest_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the sales snapshots into the latest-snapshot table at ``target``
+    (created when absent) and return the new table version."""
+    from cauce.session import publish, workspace
+
+    target = target or f"{workspace(spark, 'latest-sales')}/table"
+    try:
+        current = spark.read.parquet(target)
+    except Exception:
+        current = None
+    merged = upsert_latest(current, read_table(spark, base_dir, "game_sales"))
+    return publish(merged, "latest-sales", f"{target}-next")

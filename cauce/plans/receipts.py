@@ -111,22 +111,40 @@ def register_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return register_sales_job(read_table(spark, base_dir, "receipt_files"), workspace(spark, "sales-report")).metrics
 
 
-def product_units_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return units_by_product(accepted_lines(spark, base_dir))
+def product_units_report(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Units per product, also written largest first as one headed CSV file."""
+    from cauce.session import workspace
+
+    units = units_by_product(accepted_lines(spark, base_dir))
+    write_report_csv(units, csv_path or f"{workspace(spark, 'product-units')}/csv", [F.col("units").desc(), "name"])
+    return units
 
 
-def register_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue_by_register(accepted_lines(spark, base_dir))
+def register_revenue_report(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Revenue and line count per register, revenue also written largest
+    first as one headed CSV file."""
+    from cauce.session import workspace
 
+    revenue = revenue_by_register(accepted_lines(spark, base_dir))
+    write_report_csv(revenue, csv_path or f"{workspace(spark, 'register-revenue')}/csv",
+                     [F.col("revenue").desc(), "register"])
+    return revenue
 
-def receipt_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
-    return receipts.rejections(receipts.parse_receipt_files(read_table(spark, base_dir, "receipt_files")))
+
+def receipt_rejections(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Rejected files with their first failed check, copied to a quarantine
+    folder."""
+    from cauce.session import workspace
+
+    return quarantine_rejected(spark, base_dir, folder or f"{workspace(spark, 'quarantine')}/files")
 
 
 def quarantine_rejected(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     """List rejected files and copy them, with their text, to ``folder``."""
     files = read_table(spark, base_dir, "receipt_files")
-    rejected = receipts.rejections(receipts.parse_receipt_files(files))
+    from cauce.session import publish
+
+    rejected = publish(receipts.rejections(receipts.parse_receipt_files(files)), "rejections")
     receipts.quarantine(files, rejected, folder)
     return rejected
 

@@ -93,3 +93,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table (at ``path``, or a fresh folder under the
+    shared checkpoint folder) and return the written table."""
+    spark = df.sparkSession
+    target = path or f"{workspace(spark, name)}/table"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
