@@ -5,7 +5,7 @@ from cauce.operators import cleaning
 from cauce.plans import activity, activity_sql
 from tests.compare import assert_same_rows
 
-ORACLE_CASES = [
+SQL_CASES = [
     (activity.activity_leaderboard, activity_sql.ACTIVITY_LEADERBOARD_SQL),
     (activity.marathon_runners, activity_sql.MARATHON_RUNNERS_SQL),
     (activity.athlete_cumulative_distance, activity_sql.ATHLETE_CUMULATIVE_DISTANCE_SQL),
@@ -19,7 +19,7 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
 
