@@ -143,3 +143,18 @@ f as (select v.x, (select count(*) from r where r.x <= v.x) / (select count(*) f
 select (select count(*) from r) as n_run, (select count(*) from s) as n_swim, max(abs(fr - fs)) as d
 from f
 """
+
+# The same statistic with its asymptotic Kolmogorov p-value: the alternating
+# series for λ ≥ 1, its equivalent theta form below, clipped to [0, 1].
+SWIM_RUN_HEART_RATE_KS_FULL_SQL = f"""
+with t as ({SWIM_RUN_HEART_RATE_KS_SQL}),
+l as (select *, sqrt(n_run * n_swim / (n_run + n_swim)) * d as lam from t),
+k as (select unnest(range(1, 101)) as k)
+select n_run, n_swim, d,
+       least(1.0, greatest(0.0, case when lam <= 0 then 1.0
+            when lam < 1 then 1 - sqrt(2 * pi()) / lam
+                 * (select sum(exp(-power(2 * k - 1, 2) * pi() * pi() / (8 * lam * lam))) from k)
+            else 2 * (select sum(case when k % 2 = 1 then 1 else -1 end * exp(-2 * k * k * lam * lam)) from k)
+       end)) as p_value
+from l
+"""

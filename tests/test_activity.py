@@ -29,6 +29,7 @@ def test_ks_statistic_matches_sql(spark, sf_dir, duck):
     assert_same_rows(out.drop("p_value"), duck, activity_sql.SWIM_RUN_HEART_RATE_KS_SQL)
     p = out.first().p_value
     assert 0.0 <= p <= 1.0
+    assert_same_rows(out, duck, activity_sql.SWIM_RUN_HEART_RATE_KS_FULL_SQL)
 
 
 def test_leaderboard_laws(spark, sf_dir):
