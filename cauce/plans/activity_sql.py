@@ -158,3 +158,15 @@ select n_run, n_swim, d,
        end)) as p_value
 from l
 """
+
+DISTINCT_ATHLETES_SQL = f"""
+with a as (select email, strftime({session_date_sql('session_date')}, '%Y-%m') as month from run_log
+           where email is not null
+           union all
+           select email, strftime({session_date_sql('session_date')}, '%Y-%m') from swim_log where email is not null),
+p as (select distinct email, country from athletes)
+select p.country, a.month, cast(count(distinct a.email) as double) as athletes_est
+from a join p using (email) where a.month is not null group by 1, 2
+"""
+
+ATHLETE_ROSTER_MERGE_SQL = "select distinct email, full_name, country from athletes"
