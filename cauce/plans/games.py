@@ -190,3 +190,7 @@ def game_sales_latest_upsert(spark: SparkSession, base_dir: str, target: str | N
         current = None
     merged = upsert_latest(current, read_table(spark, base_dir, "game_sales"))
     return publish(merged, "latest-sales", f"{target}-next")
+
+
+if __name__ == "__main__":
+    sys.exit(main())
