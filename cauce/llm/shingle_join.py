@@ -30,7 +30,9 @@ from cauce.llm.text_arrays import flat_bytes, pieces, shingle_hashes, word_hashe
 
 #: Words below this share of all words count as equally rare, so at most 1 / RARE words have a known frequency.
 RARE = 2e-5
-_SKETCH = 256
+#: Bits of the sketches that travel with postings, and of those that are compared before whole sets are.
+_SKETCH, _WIDE = 1024, 8192
+_LONGS = _SKETCH // 64
 _MOST_MATCHES = 4
 
 
@@ -124,7 +126,7 @@ def signatures(documents: DataFrame, key: str, text: str, tokens: Tokens, least:
             for i in range(batch.num_rows):
                 mine = all_tokens[starts[i]:starts[i + 1]]
                 if not len(mine):
-                    rows.append((0, 0, 0, [0] * 4, [], 0))
+                    rows.append((0, 0, 0, [0] * _LONGS, [], 0))
                     continue
                 length, matches = _prefix(tokens, mine, least, count)
                 odd = np.bincount((mine & np.uint64(_SKETCH - 1)).astype(np.int64), minlength=_SKETCH) & 1
@@ -145,26 +147,41 @@ def signatures(documents: DataFrame, key: str, text: str, tokens: Tokens, least:
 
 def _near(least: float) -> Column:
     """Whether sketches allow the similarity: each differing shingle turns one bit at most."""
-    differing = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(4)), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(_LONGS)), F.lit(0))
     return ((differing <= (1 - least) / (1 + least) * (F.col("a.n") + F.col("b.n")) + 1e-9)
             & (F.least("a.n", "b.n") >= least * F.greatest("a.n", "b.n") - 1e-9))
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, tokens: Tokens, least: float) -> DataFrame:
-    """Those of the pairs (x, y) that reach the similarity on whole sets."""
+    """Those of the pairs (x, y) that reach the similarity on whole sets.
+
+    A wide parity sketch, a kilobyte for each document, rules out strangers
+    with long texts before whole sets are sent around.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             found, starts = tokens.of(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(
-                pa.array(starts, pa.int32()), pa.array(found.view(np.int64)))], ["id", "tokens"])
+            bits = np.zeros((batch.num_rows, _WIDE), np.uint8)
+            for i in range(batch.num_rows):
+                mine = (found[starts[i]:starts[i + 1]] & np.uint64(_WIDE - 1)).astype(np.int64)
+                bits[i] = np.bincount(mine, minlength=_WIDE) & 1
+            wide = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64))),
+                 pa.array(list(wide), pa.list_(pa.int64()))], ["id", "tokens", "wide"])
 
     wanted = pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct()
     held = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-                  .mapInArrow(sets, "id long, tokens array<long>").dropDuplicates(["id"]), "candidate-sets")
+                  .mapInArrow(sets, "id long, tokens array<long>, wide array<long>"), "candidate-sets")
+    sketched = held.select("id", F.size("tokens").alias("n"), "wide")
+    turned = F.aggregate(F.zip_with("a.wide", "b.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)
+    pairs = stored(pairs.join(sketched.alias("a"), F.col("x") == F.col("a.id")).join(sketched.alias("b"), F.col("y") == F.col("b.id"))
+                   .where(turned <= (1 - least) / (1 + least) * (F.col("a.n") + F.col("b.n")) + 1e-9)
+                   .select("x", "y").distinct(), "likely-pairs")
     joined = (pairs.join(held.select(F.col("id").alias("x"), F.col("tokens").alias("tx")), "x")
               .join(held.select(F.col("id").alias("y"), F.col("tokens").alias("ty")), "y"))
     both = joined.select("x", "y", (F.size("tx") + F.size("ty")).alias("all"), F.size(F.array_intersect("tx", "ty")).alias("both"))
-    return both.where(F.col("both") >= least * (F.col("all") - F.col("both")) - 1e-9).select("x", "y")
+    return both.where(F.col("both") >= least * (F.col("all") - F.col("both")) - 1e-9).select("x", "y").distinct()
 
 
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
@@ -190,7 +207,7 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     shared = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token")
     live = stored(postings.join(shared, "token"), "postings")
     about = firsts.select("id", "n", "matches", "copies", F.size("prefix").alias("length"),
-                          *[F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(4)])
+                          *[F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(_LONGS)])
 
     # Each class meets the most central member of its buckets: the one whose prefix is shared most widely.
     central = (live.groupBy("id").agg(F.count("*").alias("met")).join(about, "id")

@@ -7,6 +7,7 @@ each byte is a few array operations and no Python object is made for a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +54,20 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 2_000_000)
             at = end
 
 
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, out=powers)
+
+
 def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The hash of the bytes from each ``first`` up to its ``end``."""
-    powers = np.full(len(data) + 1, _BASE, dtype=np.uint64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
+    room = 1 << len(data).bit_length()
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:-1], out=running[1:])
+    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, room)[:len(data)], out=running[1:])
     # A span's sum is shifted to its own start, so equal spans have equal hashes wherever they stand.
-    powers[:] = _INVERSE
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    return mixed((running[end] - running[first]) * powers[first])
+    return mixed((running[end] - running[first]) * _powers(_INVERSE, room)[first])
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
