@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.llm.components import components
-from cauce.llm.storage import stored
+from cauce.llm.storage import small_side, stored
 from cauce.llm.text_arrays import flat_bytes, pieces, shingle_hashes, word_hashes
 
 #: Words below this share of all words count as equally rare, so at most 1 / RARE words have a known frequency.
@@ -170,8 +170,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, token
                 [batch.column("id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64))),
                  pa.array(list(wide), pa.list_(pa.int64()))], ["id", "tokens", "wide"])
 
-    wanted = pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct()
-    held = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+    wanted = stored(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), "candidates")
+    held = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(small_side(wanted), "id", "left_semi")
                   .mapInArrow(sets, "id long, tokens array<long>, wide array<long>"), "candidate-sets")
     sketched = held.select("id", F.size("tokens").alias("n"), "wide")
     turned = F.aggregate(F.zip_with("a.wide", "b.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)

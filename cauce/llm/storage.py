@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +30,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_side(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Ask Spark to broadcast ``rows``, a stored table of a few numbers each, if there are ``most`` or fewer.
+
+    Beyond that the join shuffles both sides as usual.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
