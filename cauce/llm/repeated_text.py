@@ -119,6 +119,7 @@ FOUND = "anchor long, chunk long, first array<long>, last array<long>, part long
 
 def _search_shards(length: int):
     """Repeated passages in each shard; for divided anchors also the shard's sorted passages, cut into ranges."""
+    # No field of a whole number may be empty: pandas would turn the column, hashes included, into fractions.
     def shard(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         texts = rows["text"].tolist()
         sizes = np.array([len(t) for t in texts])
@@ -135,7 +136,7 @@ def _search_shards(length: int):
         for i, (anchor, chunk) in enumerate(zip(rows["anchor"], rows["chunk"])):
             first, last = _runs(repeated[edges[i]:edges[i + 1]])
             if len(first):
-                out.append((anchor, chunk, first, last, None, None, None, None))
+                out.append((anchor, chunk, first, last, -1, None, None, None))
         for anchor, held in rows[rows["parts"] > 1].groupby("anchor"):
             parts = int(held["parts"].iloc[0])
             wanted = np.flatnonzero(np.isin(owner, held.index.to_numpy()))
@@ -146,7 +147,7 @@ def _search_shards(length: int):
             cuts = np.searchsorted(passage, np.array([(2**64 * p) // parts for p in range(1, parts)], np.uint64))
             for p, some in enumerate(np.split(np.arange(len(passage)), cuts)):
                 if len(some):
-                    out.append((anchor, None, None, None, p, passage[some].view(np.int64),
+                    out.append((anchor, 0, None, None, p, passage[some].view(np.int64),
                                 rows["chunk"].to_numpy()[owner[wanted[some]]], offset[wanted[some]]))
         yield pd.DataFrame(out, columns=["anchor", "chunk", "first", "last", "part", "passages", "chunks", "at"])
 
@@ -218,9 +219,9 @@ def repeated_spans(documents: DataFrame, key: str, text: str, length: int) -> Da
               .mapInArrow(extract, "anchor long, salt long, parts long, chunk long, copies long, text binary")
               .repartition("anchor", "salt").sortWithinPartitions("anchor", "salt"))
     found = stored(shards.mapInPandas(_search_shards(length), FOUND), "found")
-    within = found.where("chunk is not null").select("anchor", "chunk", F.explode(F.arrays_zip("first", "last")).alias("s")).select(
+    within = found.where("part < 0").select("anchor", "chunk", F.explode(F.arrays_zip("first", "last")).alias("s")).select(
         "anchor", "chunk", "s.first", "s.last")
-    across = found.where("part is not null").groupBy("anchor", "part").applyInPandas(
+    across = found.where("part >= 0").groupBy("anchor", "part").applyInPandas(
         _merge, "anchor long, chunk long, first long, last long")
     spans = within.union(across).select("anchor", "chunk", F.col("first").alias("a"), F.col("last").alias("b"))
     return (chunks.join(spans, ["anchor", "chunk"])
