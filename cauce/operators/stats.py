@@ -293,8 +293,8 @@ def binned_normality(df: DataFrame, x: str, group: Sequence[str] = (), bins: int
                         F.sum(c).over(w).alias("__cum"))
     step2 = step1.withColumn("__mean", F.sum(F.col("c") * F.col("e")).over(wg) / F.col("__n"))
     step3 = step2.withColumn("__sd", F.sqrt(F.sum(F.col("c") * F.pow(F.col("e") - F.col("__mean"), 2)).over(wg)
-                                             / (F.col("__n") - 1)))
-    gap = F.abs(F.col("__cum") / F.col("__n") - special.normal_cdf((F.col("e") - F.col("__mean")) / F.col("__sd")))
+                                             / F.nullif(F.col("__n") - 1, F.lit(0))))
+    gap = F.abs(F.col("__cum") / F.col("__n") - special.normal_cdf(F.try_divide(F.col("e") - F.col("__mean"), F.col("__sd"))))
     out = step3.withColumn("__gap", gap).groupBy(*group).agg(
         F.first("__n").alias("n"), F.first("__mean").alias("mean"), F.first("__sd").alias("sd"),
         F.max("__gap").alias("d"))

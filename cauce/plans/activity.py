@@ -17,6 +17,7 @@ from cauce.functions.dates import parse_date, utc_date
 from cauce.operators import cleaning, histograms, stats
 from cauce.operators.ordering import top_n_per_group
 from cauce.sources.tables import read_table
+from cauce.sources.versions import read_version, write_version
 
 RUN, SWIM = "Correr", "Nadar"
 LOG_COLUMNS = ("email", "heart_rate", "distance_m", "active_minutes", "session_date", "synced_at")
@@ -76,8 +77,14 @@ def activity_leaderboard_job(spark: SparkSession, base_dir: str, n: int = 5, asc
     return LeaderboardResult(top.select("full_name", "country", "total_distance_m", "sum_daily_avg"), report)
 
 
-def activity_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity_leaderboard_job(spark, base_dir).leaderboard
+def activity_leaderboard(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The leaderboard; how many roster rows the clean-up cost is written to
+    ``report_dir``, or to a fresh folder under the shared checkpoint folder."""
+    from cauce.session import publish
+
+    job = activity_leaderboard_job(spark, base_dir)
+    publish(job.roster_report, "roster-loss", report_dir)
+    return job.leaderboard
 
 
 def roster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,11 +235,7 @@ def merge_roster(target: DataFrame | None, export: DataFrame) -> DataFrame:
 def athlete_roster_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the roster export into the athlete table at ``target`` (created
     when absent) and return the new table version."""
-    from cauce.session import publish, workspace
+    from cauce.session import workspace
 
     target = target or f"{workspace(spark, 'athletes')}/table"
-    try:
-        current = spark.read.parquet(target)
-    except Exception:
-        current = None
-    return publish(merge_roster(current, read_table(spark, base_dir, "athletes")), "athletes", f"{target}-next")
+    return write_version(merge_roster(read_version(spark, target), read_table(spark, base_dir, "athletes")), target)

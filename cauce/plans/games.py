@@ -13,30 +13,37 @@ from pyspark.sql import functions as F
 from cauce.functions.dates import CATALOG_DATE_FORMATS, parse_date
 from cauce.operators import cleaning
 from cauce.sources.tables import read_table
+from cauce.sources.versions import read_version, write_version
 
 NOT_SPECIFIED = "Not Specified"
 CATALOG_COLUMNS = ("title", "release_date", "developer", "publisher", "genres", "product_rating", "user_score",
                    "user_ratings_count", "platforms_info")
 
 
-def clean_catalog(catalog: DataFrame) -> DataFrame:
-    """Fill text gaps with 'Not Specified' and scores with the mean score,
-    drop rows without a title or release date, then parse the date (rows whose
-    date does not parse stay, with a null date)."""
+def fill_catalog(catalog: DataFrame) -> DataFrame:
+    """Fill text gaps with 'Not Specified' and scores with the mean score."""
     cleaning.require_columns(catalog, ["title", "release_date", "genres", "publisher", "product_rating", "user_score"],
                              "game_catalog")
     filled = cleaning.fill_constant(catalog, {"genres": NOT_SPECIFIED, "publisher": NOT_SPECIFIED,
                                               "product_rating": NOT_SPECIFIED})
-    filled = cleaning.fill_mean(filled, "user_score")
-    kept = filled.dropna(subset=["title", "release_date"])
+    return cleaning.fill_mean(filled, "user_score")
+
+
+def clean_catalog(catalog: DataFrame) -> DataFrame:
+    """Fill gaps, drop rows without a title or release date, then parse the
+    date (rows whose date does not parse stay, with a null date)."""
+    kept = fill_catalog(catalog).dropna(subset=["title", "release_date"])
     return kept.withColumn("release_date", parse_date("release_date", CATALOG_DATE_FORMATS))
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
+def fill_sales(sales: DataFrame) -> DataFrame:
     cleaning.require_columns(sales, ["game_title", "console", "genre", "game_publisher", "total_sales"], "game_sales")
-    filled = cleaning.fill_constant(sales, {"console": NOT_SPECIFIED, "genre": NOT_SPECIFIED,
-                                            "game_publisher": NOT_SPECIFIED})
-    return cleaning.drop_incomplete(filled, ["game_title", "total_sales"])
+    return cleaning.fill_constant(sales, {"console": NOT_SPECIFIED, "genre": NOT_SPECIFIED,
+                                          "game_publisher": NOT_SPECIFIED})
+
+
+def clean_sales(sales: DataFrame) -> DataFrame:
+    return cleaning.drop_incomplete(fill_sales(sales), ["game_title", "total_sales"])
 
 
 def join_catalog_sales(catalog: DataFrame, sales: DataFrame) -> DataFrame:
@@ -85,8 +92,13 @@ def catalog_sales_etl(catalog: DataFrame, sales: DataFrame,
     result = join_catalog_sales(cat, sal)
     if stage is not None:
         result = stage(result, "catalog_sales")
-    return CatalogEtlResult(result, cleaning.null_profile(catalog), cleaning.null_profile(cat),
-                            cleaning.null_profile(sales), cleaning.null_profile(sal))
+    reports = {"catalog_nulls_before": cleaning.null_profile(catalog),
+               "catalog_nulls_after": cleaning.null_profile(fill_catalog(catalog)),
+               "sales_nulls_before": cleaning.null_profile(sales),
+               "sales_nulls_after": cleaning.null_profile(fill_sales(sales))}
+    if stage is not None:
+        reports = {name: stage(report, name) for name, report in reports.items()}
+    return CatalogEtlResult(result, **reports)
 
 
 def game_catalog_etl(spark: SparkSession, base_dir: str, staging_dir: str | None = None) -> DataFrame:
@@ -165,14 +177,17 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
                     -F.coalesce(F.col("total_sales"), F.lit(0.0)), F.col("img"))
     best = (keyed.groupBy("title_key", "console")
             .agg(F.min_by(F.struct("last_update", "img", *SNAPSHOT_COLUMNS), rank).alias("b")))
-    return best.select("title_key", "console", "b.last_update", *[f"b.{c}" for c in SNAPSHOT_COLUMNS])
+    return best.select("title_key", "console", "b.last_update", *[f"b.{c}" for c in SNAPSHOT_COLUMNS], "b.img")
 
 
 def upsert_latest(target: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge new snapshots into a latest-snapshot table: the newer one wins."""
+    """Merge new snapshots into a latest-snapshot table: the newer one wins.
+
+    The table keeps ``img``, which settles ties, so the order in which
+    snapshots are merged doesn't matter."""
     fresh = incoming.select("img", "game_title", "console", "last_update", *SNAPSHOT_COLUMNS[1:])
     if target is not None:
-        old = target.select(F.lit("").alias("img"), "game_title", "console",
+        old = target.select("img", "game_title", "console",
                             F.date_format("last_update", "yyyy-MM-dd").alias("last_update"), *SNAPSHOT_COLUMNS[1:])
         fresh = old.unionByName(fresh)
     return latest_snapshots(fresh)
@@ -181,15 +196,11 @@ def upsert_latest(target: DataFrame | None, incoming: DataFrame) -> DataFrame:
 def game_sales_latest_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Merge the sales snapshots into the latest-snapshot table at ``target``
     (created when absent) and return the new table version."""
-    from cauce.session import publish, workspace
+    from cauce.session import workspace
 
     target = target or f"{workspace(spark, 'latest-sales')}/table"
-    try:
-        current = spark.read.parquet(target)
-    except Exception:
-        current = None
-    merged = upsert_latest(current, read_table(spark, base_dir, "game_sales"))
-    return publish(merged, "latest-sales", f"{target}-next")
+    merged = upsert_latest(read_version(spark, target), read_table(spark, base_dir, "game_sales"))
+    return write_version(merged, target).drop("img")
 
 
 if __name__ == "__main__":

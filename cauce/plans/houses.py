@@ -49,7 +49,7 @@ def usable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose price casts to a decimal and whose seven features are
     present; floors as float.  A ``price_cast_failed`` flag counts the rest."""
     houses = read_table(spark, base_dir, "houses").withColumn(
-        "price_dec", F.expr("try_cast(price as decimal(12,0))")).withColumn(
+        "price_dec", F.expr("try_cast(price as decimal(20,2))")).withColumn(
         "floors", F.expr("try_cast(floors as float)"))
     return houses
 

@@ -84,13 +84,16 @@ def balance_classes(df: DataFrame, label: str, key: str, seed: int = 17) -> Data
 
 
 def adoption_pipeline_stages():
-    """Encoders and scaler; all are fitted on the rows given to ``fit``."""
+    """Encoders and scaler; all are fitted on the rows given to ``fit``.
+
+    The indexers add one index for levels they have not seen.  It comes last,
+    and the encoder drops it: one indicator for each level, none for others."""
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
     indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_idx" for c in CATEGORIES],
                             stringOrderType="frequencyDesc", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES],
-                           dropLast=False, handleInvalid="keep")
+                           dropLast=True)
     numeric = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=False, withStd=True)
     features = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORIES], "numeric_scaled"], outputCol="features")
@@ -137,7 +140,6 @@ def fit_adoption_models(spark: SparkSession, base_dir: str, seed: int = 42, kind
 def pet_adoption_classification(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test-set accuracy, weighted precision, recall, F1 and ROC AUC of the
     tuned linear SVM and random forest; predictions and models are stored."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
     from cauce.operators import evaluation
@@ -153,15 +155,14 @@ def pet_adoption_classification(spark: SparkSession, base_dir: str, out_dir: str
         stored.write.mode("overwrite").parquet(f"{out_dir}/predictions_{kind}")
         model.write().overwrite().save(f"{out_dir}/model_{kind}")
         stored = spark.read.parquet(f"{out_dir}/predictions_{kind}")
-        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                            metricName="areaUnderROC").evaluate(stored)
+        auc = evaluation.roc_auc(stored, F.col("label") == 1, "score").first()["auc"]
         prf = evaluation.weighted_prf(stored, "label", "prediction", [0.0, 1.0])
         frames.append(prf.select(F.explode(F.array(
             F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
             F.struct(F.lit("weighted_precision").alias("metric"), F.col("weighted_precision").alias("value")),
             F.struct(F.lit("weighted_recall").alias("metric"), F.col("weighted_recall").alias("value")),
             F.struct(F.lit("weighted_f1").alias("metric"), F.col("weighted_f1").alias("value")),
-            F.struct(F.lit("auc").alias("metric"), F.lit(float(auc)).alias("value")))).alias("m"))
+            F.struct(F.lit("auc").alias("metric"), F.lit(auc).cast("double").alias("value")))).alias("m"))
             .select(F.lit(kind).alias("model"), "m.metric", "m.value"))
     out = frames[0]
     for f in frames[1:]:

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cauce.operators.cleaning import table_shape
-from cauce.sources.tables import SCHEMAS, read_table
+from cauce.sources.tables import SCHEMAS, table_path
 
 
 def raw_table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row and column counts of each raw table."""
-    shapes = [table_shape(read_table(spark, base_dir, name), name) for name in SCHEMAS]
+    """Row and column counts of each raw table, as its files have them."""
+    shapes = [table_shape(spark.read.parquet(table_path(base_dir, name)), name) for name in SCHEMAS]
     return reduce(lambda a, b: a.unionByName(b), shapes)

@@ -67,14 +67,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``base_dir`` with its declared schema."""
+    """Read one raw table from ``base_dir`` with its declared types.
+
+    Declared columns that the file lacks are left out rather than filled with
+    nulls, so a job that needs one fails and names it."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {sorted(SCHEMAS)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-def read_any(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a table by name, declared if known, else with the file's own schema."""
-    if name in SCHEMAS:
-        return read_table(spark, base_dir, name)
-    return spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(T.StructType([f for f in SCHEMAS[name].fields if f.name in present])).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cauce.functions.dates import parse_date
 from cauce.sources.tables import SCHEMAS
-from cauce.streaming.sinks import read_table_dir, write_batch
+from cauce.streaming.sinks import read_batches, read_table_dir, write_batch
 
 LOGS = (("run_log", "Correr"), ("swim_log", "Nadar"))
 MAX_DISTANCE_M = 200_000
@@ -36,32 +36,40 @@ def rejection_reason() -> F.Column:
 
 
 def ingest_activity(spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str,
-                    checkpoint_dir: str, dedup_delay: str = "3 days") -> None:
+                    checkpoint_dir: str) -> None:
     """Run both log streams until the available files are consumed.
 
-    Exact repeats within a log are dropped by streaming deduplication on all
-    columns; the watermark on ``synced_at`` (logs arrive in sync order)
-    bounds that state.  Valid rows append to ``table_dir``; others go to
-    ``quarantine_dir`` with the first failed check.  Re-running resumes
-    from the checkpoint.
+    Valid rows append to ``table_dir``; others go to ``quarantine_dir`` with
+    the first failed check.  Exact repeats of a row are dropped, in the batch
+    and against what either table holds for the same sync months, so files may
+    land in any order and a late one loses nothing.  Re-running resumes from
+    the checkpoint.
     """
     for table, sport in LOGS:
         stream = log_stream(spark, source_dir, table)
         cols = stream.columns
-        unique = stream.withWatermark("synced_at", dedup_delay).dropDuplicates(cols)
 
         def sink(batch: DataFrame, batch_id: int, sport=sport, table=table, cols=cols):
-            tagged = batch.withColumn("__reason", rejection_reason())
+            row = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+            rows = batch.dropDuplicates(cols).select(
+                *cols, F.sha2(row, 256).alias("row_key"), F.date_format("synced_at", "yyyy-MM").alias("synced_month"))
+            months = [r[0] for r in rows.select("synced_month").distinct().collect()]
+            for folder, schema in ((f"{table_dir}/{table}", ACTIVITY_SCHEMA), (f"{quarantine_dir}/{table}", QUARANTINE_SCHEMA)):
+                # A replayed batch must not meet its own first attempt.
+                held = read_batches(spark, folder, f"{schema}, row_key string, batch int, synced_month string")
+                seen = held.where((F.col("batch") != batch_id) & F.col("synced_month").isin(months)).select("row_key")
+                rows = rows.join(seen, "row_key", "left_anti")
+            tagged = rows.withColumn("__reason", rejection_reason())
             valid = tagged.where(F.col("__reason").isNull()).select(
                 F.lit(sport).alias("sport"), "email", parse_date("session_date").alias("session_date"),
-                "distance_m", "heart_rate", "active_minutes", "synced_at")
+                "distance_m", "heart_rate", "active_minutes", "synced_at", "row_key", "synced_month")
             bad = tagged.where(F.col("__reason").isNotNull()).select(
                 F.lit(sport).alias("sport"), F.col("__reason").alias("reason"),
-                F.to_json(F.struct(*cols)).alias("row"))
-            write_batch(valid, f"{table_dir}/{table}", batch_id)
-            write_batch(bad, f"{quarantine_dir}/{table}", batch_id)
+                F.to_json(F.struct(*cols)).alias("row"), "row_key", "synced_month")
+            write_batch(valid, f"{table_dir}/{table}", batch_id, "synced_month")
+            write_batch(bad, f"{quarantine_dir}/{table}", batch_id, "synced_month")
 
-        query = (unique.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/{table}")
+        query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/{table}")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 

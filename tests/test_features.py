@@ -38,3 +38,13 @@ def test_roster_merge_idempotent(spark, sf_dir):
     assert once.count() == raw.select("email").distinct().count()
     twice = activity.merge_roster(once, raw)
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_roster_merges_add_up(spark, tmp_path):
+    # Made-up exports that overlap in one email.
+    exports = {"one": [("a@x", "A", "Peru"), ("b@x", "B", "Peru")], "two": [("b@x", "B", "Chile"), ("c@x", "C", None)]}
+    for name, rows in exports.items():
+        spark.createDataFrame(rows, "email string, full_name string, country string").write.parquet(
+            f"{tmp_path}/{name}/athletes.parquet")
+        merged = activity.athlete_roster_merge(spark, f"{tmp_path}/{name}", f"{tmp_path}/table")
+    assert sorted(map(tuple, merged.collect())) == [("a@x", "A", "Peru"), ("b@x", "B", "Chile"), ("c@x", "C", None)]

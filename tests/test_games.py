@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cauce.operators import cleaning
+from cauce.sources.tables import SCHEMAS
 from cauce.plans import games, games_sql
 from tests.compare import assert_same_rows
 
@@ -25,6 +26,22 @@ def test_upsert_is_idempotent(spark, sf_dir):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
+def test_merge_order_of_snapshots_does_not_matter(spark, tmp_path):
+    # Made-up snapshots; the first two tie on date and sales, and only the picture tells them apart.
+    row = {"game_title": "A", "console": "PC", "last_update": "2024-01-02", "total_sales": 1.0, "img": "b.png", "na_sales": 0.1}
+    blank = {c: None for c in SCHEMAS["game_sales"].names}
+    exports = {"one": [row, {**row, "game_title": "Only in one"}], "two": [{**row, "img": "a.png", "na_sales": 0.2}]}
+    for name, rows in exports.items():
+        spark.createDataFrame([tuple({**blank, **r}.values()) for r in rows], SCHEMAS["game_sales"]).write.parquet(
+            f"{tmp_path}/{name}/game_sales.parquet")
+    results = []
+    for order in (("one", "two"), ("two", "one")):
+        for name in order:
+            merged = games.game_sales_latest_upsert(spark, f"{tmp_path}/{name}", f"{tmp_path}/latest-{order[0]}")
+        results.append(sorted(map(str, merged.collect())))
+    assert results[0] == results[1] and len(results[0]) == 2
+
+
 def test_null_profile_and_fills(spark):
     df = spark.createDataFrame([(None, 43, None), (2, None, 200), (3, None, None), (None, 33, None), (5, None, None)],
                                "a int, b int, c int")

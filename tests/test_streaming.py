@@ -61,3 +61,20 @@ def test_receipt_stream_processes_each_file_once(spark, tmp_path):
     rej = spark.read.parquet(str(tmp_path / "rej")).collect()
     assert [(r.file_name, r.reason) for r in rej] == [("caja_4_2.yaml", "invalid_yaml")]
     assert parse_receipt(good)[0] is None
+
+
+def test_late_files_lose_no_row(spark, small_dir, tmp_path):
+    """A log lands in three files, the oldest last, with one sent again."""
+    rows = spark.read.parquet(f"{small_dir}/run_log.parquet")
+    cuts = rows.selectExpr("percentile_approx(unix_micros(synced_at), array(0.33, 0.66))").first()[0]
+    place = F.when(F.unix_micros("synced_at") > cuts[1], 0).when(F.unix_micros("synced_at") > cuts[0], 1).otherwise(2)
+    run = lambda: activity.ingest_activity(spark, f"{tmp_path}/in", f"{tmp_path}/t", f"{tmp_path}/q", f"{tmp_path}/ck")
+    (tmp_path / "in").mkdir()
+    for step in (0, 1, 2, 0):
+        part = rows.where(place == step).toPandas()
+        part["synced_at"] = part["synced_at"].astype("datetime64[us]")
+        part.astype({c: "Int32" for c in ("heart_rate", "distance_m", "climb_m", "active_minutes")}).to_parquet(
+            f"{tmp_path}/in/run_log-{len(list((tmp_path / 'in').iterdir()))}.parquet", index=False)
+        run()
+    held = activity.read_activity(spark, f"{tmp_path}/t").count() + spark.read.parquet(f"{tmp_path}/q/run_log").count()
+    assert held == rows.distinct().count()
