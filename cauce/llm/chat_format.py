@@ -85,7 +85,7 @@ def digests(rendered: DataFrame) -> DataFrame:
     """Checksums of each conversation, read back from its formatted rows.
 
     Rows stream through in order; only running digests are held, never a whole
-    conversation.
+    conversation.  Rows without a conv_id form one conversation.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
@@ -105,10 +105,13 @@ def digests(rendered: DataFrame) -> DataFrame:
         if state is not None:
             yield pd.DataFrame([close(current, state)], columns=names)
 
-    def close(conv: int, state: list) -> tuple:
+    def close(conv: str | None, state: list) -> tuple:
         return conv, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    ordered = parse(rendered).repartition("conv_id").sortWithinPartitions("conv_id", "message")
-    return ordered.mapInPandas(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                    "loss_sha256 string, formatted_chars long")
+    # As text, a null conv_id equals itself and whole numbers keep all their digits in pandas.
+    ordered = (parse(rendered).withColumn("conv_id", F.col("conv_id").cast("string"))
+               .repartition("conv_id").sortWithinPartitions("conv_id", "message"))
+    found = ordered.mapInPandas(run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, "
+                                     "loss_sha256 string, formatted_chars long")
+    return found.withColumn("conv_id", F.col("conv_id").cast(rendered.schema["conv_id"].dataType))

@@ -20,3 +20,10 @@ def test_hostile_texts_round_trip(spark):
     got = chat_format.parse(chat_format.render(messages)).collect()
     assert sorted((1, x.message, x.role, x.text) for x in got) == rows
     assert all(x.loss == (x.text if x.role == "assistant" else "") for x in got)
+
+
+def test_rows_without_conversation_id_form_one_conversation(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (2**60 + 1, 0, "assistant", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = chat_format.digests(chat_format.render(chat_format.fold_events(chat_format.turn_events(turns)))).collect()
+    assert sorted((x.conv_id or 0, x.n_turns, x.loss_chars) for x in got) == [(0, 2, 1), (2**60 + 1, 1, 0)]
