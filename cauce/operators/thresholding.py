@@ -58,17 +58,15 @@ def threshold_costs(bins: DataFrame, key: str) -> DataFrame:
     is z < t, class 2 is z > t (bin t in neither)."""
     order = Window.partitionBy(key).orderBy("z")
     below = order.rowsBetween(Window.unboundedPreceding, -1)
-    above = order.rowsBetween(1, Window.unboundedFollowing)
     whole = Window.partitionBy(key)
     n = F.col("n").cast("long")
     z = F.col("z").cast("long")
-    sums = bins.select(key, F.col("z").alias("t"),
-                       F.coalesce(F.sum(n).over(below), F.lit(0)).alias("a0"),
-                       F.coalesce(F.sum(n * z).over(below), F.lit(0)).alias("a1"),
-                       F.coalesce(F.sum(n * z * z).over(below), F.lit(0)).alias("a2"),
-                       F.coalesce(F.sum(n).over(above), F.lit(0)).alias("b0"),
-                       F.coalesce(F.sum(n * z).over(above), F.lit(0)).alias("b1"),
-                       F.coalesce(F.sum(n * z * z).over(above), F.lit(0)).alias("b2"),
+
+    def sides(name: str, value: Column) -> list[Column]:
+        before = F.coalesce(F.sum(value).over(below), F.lit(0))
+        return [before.alias(f"a{name}"), (F.sum(value).over(whole) - before - value).alias(f"b{name}")]
+
+    sums = bins.select(key, F.col("z").alias("t"), *sides("0", n), *sides("1", n * z), *sides("2", n * z * z),
                        F.sum(n).over(whole).alias("__N"))
     p1, m1, v1 = _moment_cols(F.col("a0"), F.col("a1"), F.col("a2"), F.col("__N"))
     p2, m2, v2 = _moment_cols(F.col("b0"), F.col("b1"), F.col("b2"), F.col("__N"))

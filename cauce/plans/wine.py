@@ -70,15 +70,15 @@ QUALITY_CAPS = {5: 120, 6: 120, 7: 100}
 def cap_classes(df: DataFrame, label: str, key: str, caps: dict, keep: float = 4 / 9, seed: int = 2024) -> DataFrame:
     """Visit the rows of each capped class in ``key`` order, keep each with
     probability ``keep`` (a seeded draw per key) until the cap is reached;
-    other classes pass whole.  The row-number filter is planned as a group
-    limit, so each task sends at most ``cap`` rows per class to the shuffle
-    however large the class."""
+    other classes pass whole.  The filter by the largest cap is a literal, which
+    Spark plans as a group limit: each task sends at most that many rows per
+    class to the shuffle however large the class."""
     capped = df.where(F.col(label).isin(list(caps)))
     drawn = capped.where(uniform(seed, key) < keep)
     limit = F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))])
     from pyspark.sql import Window
     w = Window.partitionBy(label).orderBy(key)
-    kept = (drawn.withColumn("__rn", F.row_number().over(w))
+    kept = (drawn.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= max(caps.values()))
             .where(F.col("__rn") <= F.element_at(limit, F.col(label))).drop("__rn"))
     return df.where(~F.col(label).isin(list(caps)) | F.col(label).isNull()).unionByName(kept)
 
@@ -94,7 +94,7 @@ def wine_feature_table(spark: SparkSession, base_dir: str, seed: int = 2024) ->
 
 def knn_validation_curve(rows: DataFrame, key: str, features, label: str, ks=range(1, 50), seed: int = 42):
     """Train and test accuracy of k-nearest-neighbour voting for every k, from
-    one exact neighbour search of up to max(k) neighbours per row."""
+    one neighbour search of up to max(k) neighbours per row."""
     from cauce.operators import models
 
     train, test = models.seeded_split(rows, key, seed)
@@ -120,7 +120,9 @@ def mark_chosen(curve: DataFrame, param: str) -> DataFrame:
 
 
 def wine_quality_knn(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = wine_feature_table(spark, base_dir)
+    from cauce.session import cut_lineage
+
+    rows = cut_lineage(wine_feature_table(spark, base_dir))
     curve = knn_validation_curve(rows, "sample_id", list(MODEL_FEATURES), "quality")
     return mark_chosen(curve, "k")
 
@@ -132,9 +134,9 @@ def wine_quality_network(spark: SparkSession, base_dir: str, model_dir: str | No
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
     from cauce.operators import models
-    from cauce.session import workspace
+    from cauce.session import cut_lineage, workspace
 
-    rows = wine_feature_table(spark, base_dir).withColumn("label", F.col("quality").cast("double"))
+    rows = cut_lineage(wine_feature_table(spark, base_dir).withColumn("label", F.col("quality").cast("double")))
     rows = models.assemble(rows, list(MODEL_FEATURES))
     train, test = models.seeded_split(rows, "sample_id", seed)
     mlp = MultilayerPerceptronClassifier(layers=[len(MODEL_FEATURES), 128, 64, 9], maxIter=200, seed=seed,
