@@ -106,9 +106,9 @@ with a as (select run_id, tank_temperature, {minutes_sql('mass_end_run')} as mas
              and unit_disposition is not null and broken is not null),
 b as (select * from a where mass_end_run is not null and tank_change_period is not null),
 m as (select {', '.join(f'min({c}) as mn_{c}, max({c}) as mx_{c}' for c in _FEAT)} from b),
-s as (select run_id, unit_disposition, broken,
+s as (select run_id, unit_disposition, broken, qty_removed as grams,
              {', '.join(f'case when mx_{c} <> mn_{c} then round_even(({c} - mn_{c}) / (mx_{c} - mn_{c}), 6) end as {c}' for c in _FEAT)}
       from b, m)
 select run_id, {', '.join(_FEAT)}, case when broken = 'Yes' then 1 else 0 end as broken
-from s where unit_disposition = '*PASS' and qty_removed between 0.15 and 0.23 and broken in ('Yes', 'No')
+from s where unit_disposition = '*PASS' and grams between 0.15 and 0.23 and broken in ('Yes', 'No')
 """
