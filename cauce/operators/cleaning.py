@@ -103,6 +103,18 @@ def fill_mean(df: DataFrame, column: str) -> DataFrame:
             .drop("__fill_mean"))
 
 
+def fill_median(df: DataFrame, column: str) -> DataFrame:
+    """Replace null or NaN values with the exact median of the others, cast back
+    to the column's type.  Each task counts distinct values, so the column
+    should have a bounded number of them, as scores and ratings do."""
+    require_columns(df, [column])
+    missing = is_missing(df, column)
+    middle = df.where(~missing).agg(F.median(F.col(column).cast("double")).alias("__fill_median"))
+    return (df.crossJoin(F.broadcast(middle))
+            .withColumn(column, F.when(missing, F.col("__fill_median").cast(df.schema[column].dataType)).otherwise(F.col(column)))
+            .drop("__fill_median"))
+
+
 def nan_to_zero(df: DataFrame, column: str) -> DataFrame:
     """NaN becomes 0; null stays null."""
     c = F.col(column)

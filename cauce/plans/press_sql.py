@@ -112,3 +112,14 @@ s as (select run_id, unit_disposition, broken, qty_removed as grams,
 select run_id, {', '.join(_FEAT)}, case when broken = 'Yes' then 1 else 0 end as broken
 from s where unit_disposition = '*PASS' and grams between 0.15 and 0.23 and broken in ('Yes', 'No')
 """
+
+PRESS_ENTITY_DRIFT_SQL = """
+with w as (select process_entity, cast(date_trunc('week', end_run_at) as date) as week_start, count(*) as runs,
+                  avg(inspection_score) as mean_score, avg(case when broken = 'Yes' then 1.0 else 0.0 end) as broken_share,
+                  avg(case when inspection_score >= 0.5 then 1.0 else 0.0 end) as call_share
+           from press_runs where broken in ('Yes', 'No') and inspection_score is not null and not isnan(inspection_score)
+             and end_run_at is not null group by all)
+select *, mean_score - broken_share as gap,
+       mean_score - broken_share - lag(mean_score - broken_share) over (partition by process_entity order by week_start) as gap_change
+from w
+"""

@@ -174,3 +174,37 @@ def receipt_product_heavy_hitters(spark: SparkSession, base_dir: str, share: flo
     total = lines.agg(F.sum(F.col("quantity").cast("long")).alias("__U"))
     return (per.crossJoin(F.broadcast(total)).where(F.col("units") >= F.lit(share) * F.col("__U"))
             .select("name", F.col("units").cast("double").alias("units_est")))
+
+
+def receipt_register_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, lines and files per register and receipt day.
+
+    The day is the date in a file name such as ``caja_7_20240131_12.yaml``.
+    Files named otherwise, or without a real date, count under a null day, so
+    the days of a register add up to its revenue."""
+    stamp = F.regexp_extract("file_name", r"(?s)^caja_[0-9]+_([0-9]{8})_.*", 1)
+    per_file = accepted_lines(spark, base_dir).groupBy("register", "file_name").agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    return (per_file.groupBy("register", F.try_to_date(stamp, "yyyyMMdd").alias("receipt_day"))
+            .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files")))
+
+
+def receipt_resend_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted receipts that were sent more than once, and the revenue their
+    extra copies add.
+
+    Files of equal content form a set, named by its smallest file name.  Only
+    one file of each set is parsed."""
+    from cauce.session import cut_lineage
+
+    files = receipts.yaml_files(read_table(spark, base_dir, "receipt_files"))
+    sets = cut_lineage(files.groupBy(F.sha2("content", 256).alias("digest"))
+                       .agg(F.min("file_name").alias("file_name"), F.count(F.lit(1)).alias("files"))
+                       .where("files > 1").select("file_name", "files"))
+    parsed = cut_lineage(receipts.parse_receipt_files(files.join(sets, "file_name", "left_semi")))
+    amounts = receipts.sales_lines(parsed).groupBy("file_name").agg(F.sum("amount").alias("amount"))
+    amount = F.coalesce("amount", F.lit(0).cast("long"))
+    return (parsed.where("reason is null").select("file_name", "register").join(sets, "file_name")
+            .join(amounts, "file_name", "left")
+            .select(F.col("file_name").alias("first_file"), "register", "files", amount.alias("amount"),
+                    (amount * (F.col("files") - 1)).alias("overstated")))
