@@ -157,6 +157,10 @@ def box_summary(df: DataFrame, x: str, group: Sequence[str] = (), buckets: int |
     fences = q.select(*group, "n", "q1", "median", "q3",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__lo_f"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__hi_f"))
+    if group:
+        from cauce.session import small_side
+
+        fences = small_side(fences)
     joined = data.join(fences, group) if group else data.crossJoin(F.broadcast(fences))
     v = F.col(x).cast("double")
     stats = joined.groupBy(*group).agg(

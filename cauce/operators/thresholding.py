@@ -11,12 +11,14 @@ decimals acts on the exact values.
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_EVEN, Decimal
 from typing import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -88,6 +90,57 @@ def optimal_threshold(costs: DataFrame, key: str, keys: DataFrame, limit: float
         key, F.coalesce(F.col("b.t"), F.lit(0)).cast("int").alias("threshold"), F.col("b.cost").alias("cost"))
 
 
+def _rounded(x: np.ndarray, digits: int = 3) -> np.ndarray:
+    """Half-even rounding of the shortest decimal form, as Spark's ``bround`` does it."""
+    scaled = x * 10**digits
+    out = np.round(x, digits)
+    for i in np.argwhere(np.abs(scaled - np.floor(scaled) - 0.5) < 1e-6):
+        at = tuple(i)
+        out[at] = float(Decimal(repr(float(x[at]))).quantize(Decimal(1).scaleb(-digits), ROUND_HALF_EVEN))
+    return out
+
+
+def row_threshold(counts: np.ndarray, limit: float = 100.0) -> tuple[int, float | None]:
+    """The threshold and cost that ``threshold_costs`` and ``optimal_threshold`` give for one row of bin counts."""
+    z = np.arange(len(counts), dtype=np.int64)
+    n = counts.astype(np.int64)
+    # Beyond this many values the squared sums could pass 64 bits.
+    exact = n.astype(object) if int(n.sum()) > 5_000_000 else n
+    sums = [np.cumsum(exact * z**k) for k in range(3)]
+    costs = np.ones(len(n))
+    defined = np.ones(len(n), dtype=bool)
+    for above in (False, True):
+        s0, s1, s2 = [(s[-1] - s) if above else (s - exact * z**k) for k, s in enumerate(sums)]
+        some = s0 > 0
+        size = np.where(some, s0, 1).astype(np.float64)
+        share = _rounded(s0.astype(np.float64) / max(float(sums[0][-1]), 1.0))
+        spread = _rounded((s2 * s0 - s1 * s1).astype(np.float64) / size**2)
+        ok = some & (share > 0) & (spread > 0)
+        share, spread = np.where(ok, share, 1.0), np.where(ok, spread, 1.0)
+        costs += 2 * share * np.log(np.sqrt(spread)) - 2 * share * np.log(share)
+        defined &= ok
+    defined &= costs < limit
+    if not defined.any():
+        return 0, None
+    best = int(np.argmin(np.where(defined, np.round(costs, 9), np.inf)))
+    return best, float(costs[best])
+
+
+def threshold_udf(size: int):
+    """Arrow-batched ``row_threshold`` of an array of bin numbers: a struct of threshold and cost.
+
+    Every series is settled in its own row, without a shuffle."""
+    @pandas_udf(T.StructType([T.StructField("threshold", T.IntegerType()), T.StructField("cost", T.DoubleType())]))
+    def best(values: pd.Series) -> pd.DataFrame:
+        found = []
+        for v in values:
+            arr = np.asarray(v if v is not None else [], dtype=np.float64)
+            arr = arr[~np.isnan(arr)].astype(np.int64)
+            found.append(row_threshold(np.bincount(arr[(arr >= 0) & (arr < size)], minlength=size)))
+        return pd.DataFrame(found, columns=["threshold", "cost"]).astype({"cost": "float64"})
+    return best
+
+
 def normal_pdf_var(z: Column, mean: Column, var: Column) -> Column:
     return F.exp(-F.pow(z - mean, 2) / (2 * var)) / F.sqrt(2 * math.pi * var)
 

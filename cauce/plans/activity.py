@@ -174,12 +174,6 @@ def sync_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted.join(totals, "sport").select("sport", "lag_bucket", "n", (F.col("n") / F.col("__t")).alias("share"))
 
 
-def _activity_with_country(spark: SparkSession, base_dir: str, columns) -> DataFrame:
-    logs = read_logs(spark, base_dir, ("email", *columns)).where(F.col("email").isNotNull())
-    people = read_table(spark, base_dir, "athletes").select("email", "country").dropDuplicates()
-    return logs.join(people, "email")
-
-
 def distinct_athletes_approx(spark: SparkSession, base_dir: str, method: str = "exact") -> DataFrame:
     """Distinct active athletes per (country, month).
 
@@ -200,13 +194,17 @@ def distinct_athletes_approx(spark: SparkSession, base_dir: str, method: str = "
     return joined.groupBy("country", "month").agg(agg.cast("double").alias("athletes_est"))
 
 
-def heart_rate_approx_median(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per (country, sport): exact row count and an approximate median heart
-    rate from a mergeable quantile sketch (rank error about n / accuracy)."""
-    rows = _activity_with_country(spark, base_dir, ("heart_rate",)).where(F.col("heart_rate").isNotNull())
-    return rows.groupBy("country", "sport").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("heart_rate", 0.5, accuracy).cast("double").alias("median_est"))
+def heart_rate_approx_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (country, sport): row count and median heart rate.
+
+    The logs are counted by athlete and heart rate before they meet the roster,
+    so an athlete with very many rows is a few hundred rows there.  Heart rates
+    take few distinct values, so the median of the counts is exact."""
+    logs = read_logs(spark, base_dir, ("email", "heart_rate")).where("email is not null and heart_rate is not null")
+    counts = logs.groupBy("sport", "email", "heart_rate").agg(F.count(F.lit(1)).alias("rows"))
+    people = read_table(spark, base_dir, "athletes").select("email", "country").dropDuplicates()
+    return counts.join(people, "email").groupBy("country", "sport").agg(
+        F.sum("rows").alias("n"), F.percentile("heart_rate", 0.5, F.col("rows")).alias("median_est"))
 
 
 def run_distance_approx_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -39,9 +39,7 @@ def audio_clip_mask(spark: SparkSession, base_dir: str) -> DataFrame:
     samples above it; samples below or equal keep their original value."""
     clips = read_table(spark, base_dir, "audio_clips").select("clip_id", "samples").withColumn(
         "__v", rescaled(F.col("samples")))
-    bins = th.bin_counts(clips, "clip_id", F.transform("__v", lambda v: F.floor(v).cast("int")), BINS)
-    costs = th.threshold_costs(bins, "clip_id")
-    best = th.optimal_threshold(costs, "clip_id", clips.select("clip_id"))
+    best = clips.withColumn("threshold", th.threshold_udf(BINS)("__v")["threshold"])
     masked = F.zip_with("samples", "__v", lambda x, v: F.when(v > F.col("threshold"), F.lit(0.0).cast("float"))
                         .otherwise(x))
-    return clips.join(best, "clip_id").select("clip_id", "threshold", masked.alias("samples"))
+    return best.select("clip_id", "threshold", masked.alias("samples"))

@@ -37,8 +37,8 @@ def _thresholds(spark, base_dir, bins=None):
 
 
 def image_min_error_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
-    best, _, _ = _thresholds(spark, base_dir)
-    return best.select("image_id", "threshold", F.col("threshold").cast("double").alias("lo"), "cost")
+    best = images_with_pixels(spark, base_dir).select("image_id", th.threshold_udf(LEVELS)("pixels").alias("best"))
+    return best.select("image_id", "best.threshold", F.col("best.threshold").cast("double").alias("lo"), "best.cost")
 
 
 def binarize(pixels: Column, threshold: Column) -> Column:
@@ -47,10 +47,9 @@ def binarize(pixels: Column, threshold: Column) -> Column:
 
 
 def image_binarize(spark: SparkSession, base_dir: str) -> DataFrame:
-    best, _, _ = _thresholds(spark, base_dir)
-    imgs = images_with_pixels(spark, base_dir).select("image_id", "pixels")
-    return imgs.join(best, "image_id").select("image_id", "threshold",
-                                              binarize(F.col("pixels"), F.col("threshold")).alias("pixels"))
+    images = images_with_pixels(spark, base_dir).select(
+        "image_id", "pixels", th.threshold_udf(LEVELS)("pixels")["threshold"].alias("threshold"))
+    return images.select("image_id", "threshold", binarize(F.col("pixels"), F.col("threshold")).alias("pixels"))
 
 
 def image_threshold_fit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,6 +84,17 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
         kept.unpersist()
 
 
+def small_side(df: DataFrame, most: int = 100_000) -> DataFrame:
+    """Materialise ``df``, a few numbers per group, and ask Spark to broadcast it if it has ``most`` rows or fewer.
+
+    The other side of a join, raw rows on few keys, then stays where it is.
+    With more groups the join shuffles as usual."""
+    from pyspark.sql import functions as F
+
+    held = cut_lineage(df)
+    return F.broadcast(held) if held.count() <= most else held
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it arrives in fewer
     partitions than that, so per-row Python work (document parsing, signal
