@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -63,6 +64,26 @@ def test_licence_notices(spark):
         (1, 0, "MIT"), (1, 2, "MIT"), (2, 1, "Apache-2.0")]
 
 
+def test_licences_across_lines_and_inside_paragraphs(spark):
+    texts = dict(license_match.licence_texts())
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    filler = " ".join(f"word{i}" for i in range(60))
+    rows = [
+        (1, "MIT License\n\nCopyright (c) 2020 Someone\n\n" + textwrap.fill(texts["MIT"], 70)),
+        (2, "// Copyright 2020 The Authors.\n// Use of this source code is governed\n// by a BSD-style license that can be found\n"
+            "// in the LICENSE file.\n" + filler),
+        (3, f"{filler} Released under the MIT License. {filler} Licensed under CC BY-SA 4.0. {filler}"),
+        (4, f"{filler}\n" + textwrap.fill(header, 60, initial_indent=" * ", subsequent_indent=" * ") + f"\n{filler}"),
+        (5, "Some Tool\n" + textwrap.fill(texts["BSD-2-Clause"], 80)),
+        (6, f"{filler}\nThis work is licensed under a Creative Commons Attribution-\nShareAlike 4.0 International License.\n{filler}"),
+        (7, filler)]
+    got = license_match.licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.doc_id, x.line, x.licence) for x in got) == [
+        (1, 0, "MIT"), (1, 5, "MIT"), (2, 2, "BSD-3-Clause"), (3, 1, "CC-BY-SA-4.0"), (3, 1, "MIT"), (4, 2, "GPL-2.0"),
+        (5, 0, "BSD-2-Clause"), (5, 2, "BSD-2-Clause"), (6, 2, "CC-BY-SA-4.0")]
+
+
 def test_languages_of_held_out_text(spark):
     vocabulary = {"aa": "ka lo mi tu ren sal".split(), "bb": "wixt qurz pleff gnorr strump vlek".split()}
     r = random.Random(2)
