@@ -1,7 +1,8 @@
 """Mix sources to target weights by drawing blocks of words without replacement.
 
 The words of each source, in a seeded order of its documents, are cut into
-equal blocks.  The number of blocks each source must give is known exactly; a
+equal blocks.  A source gives whole blocks and the first words of one more, so
+it meets its target to the word, however small it is.  A
 splitting tree deals them out: at each node the blocks that go to the left half
 of the shards are one multivariate hypergeometric draw.  Shards then take
 disjoint runs of each source's permuted blocks and shuffle them locally.
@@ -57,7 +58,10 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
 
 
 def block_plan(sources: list[Source], wanted: list[float], block: int, shards: int, seed: int) -> list[tuple]:
-    """(source number, block number, shard) for every block taken, once for each time it is taken."""
+    """(source number, block number, words, shard) for every block taken, once for each time it is taken.
+
+    ``words`` counts from the start of the block; only one block of a source gives less than all it has.
+    """
     random = np.random.default_rng(seed)
     taken = []
     for source, target in zip(sources, wanted):
@@ -67,13 +71,19 @@ def block_plan(sources: list[Source], wanted: list[float], block: int, shards: i
         sizes = np.full(n, block)
         if n:
             sizes[-1] = source.size - block * (n - 1)
-        reached = np.concatenate([[0], np.cumsum(sizes[order[-1]])])
-        order[-1] = order[-1][: int(np.argmin(np.abs(reached - rest)))]
-        taken.append(np.concatenate(order))
-    by_shard = split_quotas(np.array([len(x) for x in taken], dtype=np.int64), shards, random)
+        reached = np.cumsum(sizes[order[-1]])
+        order[-1] = order[-1][: int(np.searchsorted(reached, rest)) + 1 if rest else 0]
+        blocks = np.concatenate(order)
+        words = sizes[blocks]
+        if rest:
+            words[-1] -= reached[len(order[-1]) - 1] - rest
+        # Turned by chance, or the partly taken blocks of all sources would meet in the last shards.
+        turn = int(random.integers(len(blocks))) if len(blocks) else 0
+        taken.append((np.roll(blocks, turn), np.roll(words, turn)))
+    by_shard = split_quotas(np.array([len(blocks) for blocks, _ in taken], dtype=np.int64), shards, random)
     ends = by_shard.cumsum(axis=0)
-    return [(i, int(b), int(s)) for i, blocks in enumerate(taken)
-            for b, s in zip(blocks, np.searchsorted(ends[:, i], np.arange(len(blocks)), side="right"))]
+    return [(i, int(b), int(w), int(s)) for i, (blocks, words) in enumerate(taken)
+            for b, w, s in zip(blocks, words, np.searchsorted(ends[:, i], np.arange(len(blocks)), side="right"))]
 
 
 def mix(rows: DataFrame, key: str, source: str, size: str, weights: list[float], most: float = 3.0,
@@ -81,7 +91,8 @@ def mix(rows: DataFrame, key: str, source: str, size: str, weights: list[float],
     """How many words the mix takes from each row, and in which shards they land.
 
     Sources are ordered by code point, null last, and take ``weights`` in turn.
-    The mix has as many words as the input.  Returns key, size, source_size,
+    The mix has as many words as the input, and each source gives its target,
+    rounded to whole words.  Returns key, size, source_size,
     target (the source's), taken (words, repeats counted: at most ``most``
     times the size when that is whole) and shards (sorted, distinct).  A null
     size counts as 0, and rows of size 0 give nothing.  Repeated rows are
@@ -100,10 +111,10 @@ def mix(rows: DataFrame, key: str, source: str, size: str, weights: list[float],
     wanted = targets(sources, total, most)
     block = max(1, total // blocks)
     spark = rows.sparkSession
-    plan = spark.createDataFrame([(sources[i].name, b, s) for i, b, s in
+    plan = spark.createDataFrame([(sources[i].name, b, w, s) for i, b, w, s in
                                   block_plan(sources, wanted, block, shards, seed)],
-                                 "_source string, _block long, _shard int")
-    drawn = plan.groupBy("_source", "_block").agg(F.count("*").alias("_times"), F.collect_set("_shard").alias("_in"))
+                                 "_source string, _block long, _given long, _shard int")
+    drawn = plan.groupBy("_source", "_block", "_given").agg(F.count("*").alias("_times"), F.collect_set("_shard").alias("_in"))
     known = spark.createDataFrame([(s.name, s.size, t) for s, t in zip(sources, wanted)],
                                   "_source string, source_size long, target double")
     placed = stored(total_before(base, ["_source"], "_draw", ["_key", "_size"], "_size", "_from").withColumn(
@@ -113,8 +124,9 @@ def mix(rows: DataFrame, key: str, source: str, size: str, weights: list[float],
                       F.explode(F.expr(f"sequence(_from div {block}, (_from + _size - 1) div {block})")).alias("_block"))
               .join(drawn, ["_source", "_block"])
               .select("_row", "_in", (F.col("_times") * (
-                  F.least(F.col("_from") + F.col("_size"), (F.col("_block") + 1) * block)
+                  F.least(F.col("_from") + F.col("_size"), F.col("_block") * block + F.col("_given"))
                   - F.greatest(F.col("_from"), F.col("_block") * block))).alias("_words"))
+              .where("_words > 0")
               .groupBy("_row").agg(F.sum("_words").alias("_taken"),
                                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("_in")))).alias("_shards")))
     return (placed.join(pieces, "_row", "left").join(known, "_source")

@@ -113,6 +113,22 @@ def test_mix_meets_targets_and_repeats(spark):
     assert got == mixed()
 
 
+def test_mix_meets_targets_of_thousands_of_sources(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('s', id) as source", "1000 as size")
+    got = source_mix.mix(docs, "doc_id", "source", "size", [5.0, 2.0, 1.0]).collect()
+    assert len(got) == 5000 and all(abs(x.taken - x.target) <= 0.5 for x in got)
+    shards = Counter(s for x in got for s in x.shards)
+    assert len(shards) == 40 and all(x.shards for x in got)
+
+
+def test_partly_taken_blocks_are_spread_over_shards():
+    sources = [source_mix.Source(str(i), 1000, 1) for i in range(5000)]
+    totals = Counter()
+    for _, _, words, shard in source_mix.block_plan(sources, [375.0] * 5000, 250, 40, 1):
+        totals[shard] += words
+    assert sum(totals.values()) == 375 * 5000 and max(totals.values()) < 1.2 * min(totals.values())
+
+
 def test_shards_are_even_gapless_and_mixed(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}") for i in range(1000)] + [(5, None), (5, None)]
     got = stratified_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, source string"), "doc_id", "source", 8).collect()
