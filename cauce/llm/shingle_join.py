@@ -201,8 +201,8 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
     classes = stored(signed.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
                      "equal-sets")
     firsts = stored(signed.join(classes, (F.col("id") == F.col("first")) & (signed.n == classes.n) & (signed.f1 == classes.f1)
-                                & (signed.f2 == classes.f2)).select("id", signed.n, "copies", "sketch", "prefix", "matches")
-                    .dropDuplicates(["id", "n"]), "classes")
+                                & (signed.f2 == classes.f2)).select("id", signed.n, signed.f1, signed.f2, "copies", "sketch", "prefix", "matches")
+                    .dropDuplicates(["id", "n", "f1", "f2"]), "classes")
     postings = firsts.select("id", F.explode("prefix").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token")
     live = stored(postings.join(shared, "token"), "postings")

@@ -53,6 +53,13 @@ def test_groups_match_all_pairs(spark):
         assert got == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_each_text_of_a_repeated_key_keeps_its_links(spark):
+    first, second = words(60, 50), words(60, 51)
+    rows = [(1, first), (1, second), (2, [*first, "more"]), (3, [*second, "more"]), (4, words(60, 52))]
+    found = shingle_join.similar_groups(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_groups_of_nothing(spark):
     assert shingle_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
