@@ -87,9 +87,10 @@ def block_plan(sources: list[Source], wanted: list[float], block: int, shards: i
 
 
 def mix(rows: DataFrame, key: str, source: str, size: str, weights: list[float], most: float = 3.0,
-        shards: int = 40, blocks: int = 20_000, seed: int = 29) -> DataFrame:
+        shards: int = 40, blocks: int = 20_000, seed: int = 29, place: str | None = None) -> DataFrame:
     """How many words the mix takes from each row, and in which shards they land.
 
+    A hash of ``place``, or else of ``key``, orders the rows of a source.
     Sources are ordered by code point, null last, and take ``weights`` in turn.
     The mix has as many words as the input, and each source gives its target,
     rounded to whole words.  Returns key, size, source_size,
@@ -103,7 +104,7 @@ def mix(rows: DataFrame, key: str, source: str, size: str, weights: list[float],
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("null"))
     base = stored(rows.select(F.col(key).alias("_key"), name.alias("_source"),
                               F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_size"),
-                              uniform(F.col(key), seed=seed).alias("_draw")), "mix-rows")
+                              uniform(F.col(place or key), seed=seed).alias("_draw")), "mix-rows")
     found = sorted(((r[0], r[1]) for r in base.groupBy("_source").agg(F.sum("_size")).toLocalIterator()),
                    key=lambda x: (x[0] == "null", x[0].encode()))
     sources = [Source(n, s, weights[i % len(weights)]) for i, (n, s) in enumerate(found)]

@@ -22,36 +22,43 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return judged.where("_language.accepted").drop("_language")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, ``_row``; stored, so that every reader sees the same keys."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that near-copy links connect, keep the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are copies as well, and one of them stays.  Rows
-    without a doc_id can't be told apart and go.
+    Only texts count: different documents under one doc_id, or without one, all stay.
     """
-    groups = shingle_join.similar_groups(docs)
-    kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept")
-    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
-    return single.union(docs.join(kept.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rows = numbered(docs)
+    groups = shingle_join.similar_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = stored(groups.groupBy("component_id").agg(first.alias("first")).select("first._row"), "kept")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = benchmark_leaks.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = benchmark_leaks.leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources reach their weights.
 
     Each document's share of the mix is rounded up or down at random, seeded
-    by its id, so sources come out near their targets.
+    by its id and text, so sources come out near their targets.
     """
-    sized = docs.select("doc_id", "source", F.regexp_count("text", F.lit(source_mix.WORDS)).alias("words"))
-    mixed = source_mix.mix(sized, "doc_id", "source", "words", [5.0, 2.0, 1.0])
-    copies = F.floor(F.col("taken") / F.col("size") + source_mix.uniform(F.col("doc_id"), seed=31))
-    times = mixed.where("size > 0").select("doc_id", copies.cast("int").alias("_copies")).where("_copies > 0")
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    rows = numbered(docs.withColumn("_seed", F.xxhash64("doc_id", "text")))
+    sized = rows.select("_row", "_seed", "source", F.regexp_count("text", F.lit(source_mix.WORDS)).alias("words"))
+    mixed = source_mix.mix(sized, "_row", "source", "words", [5.0, 2.0, 1.0], place="_seed")
+    shares = mixed.where("taken > 0").select("_row", (F.col("taken") / F.col("size")).alias("_share"))
+    copies = F.floor(F.col("_share") + source_mix.uniform(F.col("_seed"), seed=31)).cast("int")
+    return (rows.join(shares, "_row").withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

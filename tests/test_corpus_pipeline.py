@@ -1,0 +1,20 @@
+"""Stages of the corpus job on made-up rows whose ids repeat or are missing."""
+
+import random
+
+import corpus_pipeline
+
+
+def test_documents_with_repeated_or_missing_ids_stay(spark, tmp_path):
+    r = random.Random(1)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(50)) for _ in range(7)]
+    rows = list(zip([1, 1, None, None, 2, 3, 1], texts)) + [(5, texts[0]), (None, texts[4] + " more")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(9, texts[6])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    read = lambda found: sorted(((x.doc_id, x.text) for x in found.collect()), key=str)
+
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert read(kept) == sorted(rows[:7], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert read(clean) == sorted(rows[:6], key=str)
+    assert read(corpus_pipeline.mix_sources(spark, clean, str(tmp_path))) == sorted(rows[:6], key=str)
