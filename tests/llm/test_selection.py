@@ -15,7 +15,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def test_leaks_match_brute_force(spark):
     r = random.Random(5)
-    items = [" ".join(f"w{r.randrange(500)}" for _ in range(n)) for n in (4, 5, 9, 16, 40, 41, 90)]
+    items = [" ".join(f"w{r.randrange(500)}" for _ in range(n)) for n in (4, 5, 9, 16, 40, 41, 90, 2)]
     noise = lambda n: " ".join(f"w{r.randrange(500)}" for _ in range(n))
     texts = [None, "", "...", items[0]]
     for item in items:
@@ -23,11 +23,15 @@ def test_leaks_match_brute_force(spark):
         texts += [noise(600) + " " + item.upper() + ", " + noise(900), " ".join(w[: int(len(w) * 0.7)]), " ".join(w[: int(len(w) * 0.95)])]
     items += [None, "!"]
 
-    def sets(t):
+    def sets(t, width):
         w = re.findall(r"[^\W_]+", (t or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
+        return {tuple(w[i:i + width]) for i in range(len(w) - width + 1)}
 
-    wanted = {(i, k) for i, t in enumerate(texts) for k, x in enumerate(items) if sets(x) and len(sets(x) & sets(t)) >= 0.8 * len(sets(x))}
+    wanted = set()
+    for k, x in enumerate(items):
+        width = min(5, len(re.findall(r"[^\W_]+", x or "")))
+        wanted |= {(i, k) for i, t in enumerate(texts) if width and len(sets(x, width) & sets(t, width)) >= 0.8 * len(sets(x, width))}
+    assert {(4, 0), (25, 7)} <= wanted
     found = benchmark_leaks.leaks(spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string"),
                                   spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert [tuple(x) for x in sorted(found.select("doc_id", "item_id").collect())] == sorted(wanted)
