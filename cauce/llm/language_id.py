@@ -31,14 +31,18 @@ def dictionaries(labelled: DataFrame, key: str, text: str, language: str, texts:
                  chars: int = 400) -> dict[str, bytes]:
     """A dictionary for each language: ``chars`` characters from each of ``texts`` labelled texts at most.
 
-    Texts are picked by a hash of ``key``, so reruns agree.  This bounded
+    Texts are picked by a hash of ``key``, and so is the place in each, so reruns
+    agree and shared headers don't stand for the text below them.  This bounded
     sample is all that training uses and all that reaches the driver.  Rows
     without a label or without letters are passed over.
     """
     rows = labelled.select(F.col(language).alias("_l"), F.xxhash64(F.lit(5), key).alias("_h"), F.col(text).alias("_t"))
     order = Window.partitionBy("_l").orderBy("_h", "_t")
+    place = F.pmod(F.xxhash64(F.lit(6), "_h"), F.greatest(F.char_length("_t") - chars, F.lit(0)) + 1).cast("int") + 1
+    part = F.substring("_t", place, F.lit(chars))
+    from_first_letter = F.substring("_t", F.regexp_instr("_t", F.lit(r"\p{L}")), F.lit(chars))
     picked = (rows.where(F.col("_l").isNotNull() & F.col("_t").rlike(r"\p{L}"))
-              .select("_l", "_h", F.substring("_t", 1, chars).alias("_t"))
+              .select("_l", "_h", F.when(part.rlike(r"\p{L}"), part).otherwise(from_first_letter).alias("_t"))
               .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts))
     parts: dict[str, list[str]] = {}
     for row in picked.orderBy("_l", "_n").collect():
