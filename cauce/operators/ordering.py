@@ -14,6 +14,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cauce.session import small_side
+
 
 def top_n_per_group(df: DataFrame, group: Sequence[str] | str, order: Sequence[Column], n: int = 5) -> DataFrame:
     """Rows ranked 1..n within each group by ``order`` (ties must be broken by
@@ -134,3 +136,19 @@ def interpolated_quantiles(df: DataFrame, value: str, probs: dict[str, float], g
         lo_v, hi_v = F.col(f"{name}__lo").cast("double"), F.col(f"{name}__hi").cast("double")
         cols.append((lo_v + (hi_v - lo_v) * frac).alias(name))
     return out.select(*cols)
+
+
+def gapless_numbers(rows: DataFrame, runs: Sequence[str], at: str, into: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add ``into``: 0, 1, 2, … over the rows of each group, without sorting any group in one task.
+
+    ``runs`` names the stretches of rows that are already in order and how the
+    stretches follow each other (the file and the start of its split, or the
+    task that sorted a range); ``at`` grows by one from row to row within a
+    stretch of a group.  Only a count for each stretch is gathered.  ``rows``
+    is read twice, so it must be a written table or give the same rows again.
+    """
+    group, runs = list(group), list(runs)
+    counted = rows.groupBy(*group, *runs).agg(F.min(at).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*group).orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counted.select(*group, *runs, (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first")).alias("__shift"))
+    return rows.join(small_side(starts), [*group, *runs]).withColumn(into, F.col(at) + F.col("__shift")).drop("__shift")

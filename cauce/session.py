@@ -38,7 +38,7 @@ def build_session(master: str = "local[*]", app: str = "cauce", shuffle_partitio
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a private one only when unset."""
+    """The shared checkpoint folder; a private one only on a single machine where none is set."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         try:
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cauce-")
     try:
         if not spark.sparkContext.getCheckpointDir():
