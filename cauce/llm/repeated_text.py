@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.llm.storage import stored
-from cauce.llm.text_arrays import flat_bytes, mixed, pieces, span_hashes
+from cauce.llm.text_arrays import flat_bytes, mixed, pieces, sliding_min, span_hashes
 
 _ANCHOR = 32
 #: A shard's positions and ranks have 21 bits each, so that a rank, the next rank and a position fit one number.
@@ -45,17 +45,6 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     return mixed(h)
 
 
-def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` neighbours, from running minima of blocks in both directions."""
-    n = len(x) - width + 1
-    padded = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:len(x)] = x
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
-
-
 def chunks_of(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of passages with one anchor: anchor hash, hash of all their text, text number, first and last start."""
     if len(data) < length:
@@ -63,7 +52,7 @@ def chunks_of(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
         return empty.astype(np.uint64), empty.astype(np.uint64), empty, empty, empty
     hashes = _anchor_hashes(data)
     low = np.uint64((1 << len(data).bit_length()) - 1)
-    least = _sliding_min((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), length - _ANCHOR + 1)
+    least = sliding_min((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), length - _ANCHOR + 1)
     inside = np.ones(len(least) + 1, dtype=bool)
     inside[-1] = False
     for end in starts[1:-1]:

@@ -97,3 +97,14 @@ def shingle_hashes(words: np.ndarray, owner: np.ndarray, width: int) -> tuple[np
     at = np.concatenate([a for a, _ in found])
     order = np.argsort(at, kind="stable")
     return np.concatenate(hashes)[order], owner[at[order]], at[order]
+
+
+def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours, from running minima of blocks in both directions."""
+    n = len(x) - width + 1
+    padded = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[:len(x)] = x
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
