@@ -58,8 +58,9 @@ def leaks(documents: DataFrame, items: DataFrame, doc_key: str = "doc_id", doc_t
           item_key: str = "item_id", item_text: str = "text", least: float = 0.8) -> DataFrame:
     """Pairs (doc_key, item_key, containment) where a document has ``least`` of an item's shingles or more.
 
-    Null or wordless texts on either side match nothing.  Repeated rows give
-    one pair.  Either table may be empty.
+    Null or wordless texts on either side match nothing.  Rows without a key are
+    searched as well and give pairs without one.  Repeated rows give one pair.
+    Either table may be empty.
     """
     sets = (items.select(F.col(item_key).alias("_item"), shingles(F.col(item_text)).alias("_set"))
             .where(F.size("_set") > 0).distinct())
@@ -69,10 +70,10 @@ def leaks(documents: DataFrame, items: DataFrame, doc_key: str = "doc_id", doc_t
     sketches = sets.select("_item", F.explode(F.slice(F.array_sort("_set"), 1, (slack + 1).cast("int"))).alias("_hash"))
     length = F.size(_words(F.col(item_text)))
     shorter = sorted(r[0] for r in items.select(length.alias("n")).where(f"n > 0 and n < {WIDTH}").distinct().collect())
-    texts = documents.select(F.col(doc_key).alias("_doc"), F.col(doc_text).alias("_text"))
-    candidates = (texts.select("_doc", F.explode(shingles(F.col("_text"), shorter=shorter)).alias("_hash"))
-                  .join(sketches, "_hash").groupBy("_doc").agg(F.collect_set("_item").alias("_items")))
-    checked = (texts.join(candidates, "_doc").select("_doc", "_items", shingles(F.col("_text"), shorter=shorter).alias("_has"))
+    texts = documents.select(F.xxhash64(doc_key, doc_text).alias("_row"), F.col(doc_key).alias("_doc"), F.col(doc_text).alias("_text"))
+    candidates = (texts.select("_row", F.explode(shingles(F.col("_text"), shorter=shorter)).alias("_hash"))
+                  .join(sketches, "_hash").groupBy("_row").agg(F.collect_set("_item").alias("_items")))
+    checked = (texts.join(candidates, "_row").select("_doc", "_items", shingles(F.col("_text"), shorter=shorter).alias("_has"))
                .select("_doc", "_has", F.explode("_items").alias("_item")).join(sets, "_item")
                .select("_doc", "_item", (F.size(F.array_intersect("_has", "_set")) / F.size("_set")).alias("containment"))
                .where(F.col("containment") >= least - 1e-12))

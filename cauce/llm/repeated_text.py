@@ -33,6 +33,8 @@ _BITS = 21
 #: Distinct chunks around one anchor that one shard takes, and the bytes of text a shard is filled up to.
 _GROUP = 1000
 _SHARD = 1_900_000
+#: Bytes of text that are cut into chunks at once.
+_PIECE = 1_000_000
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -178,12 +180,16 @@ def _merge(runs: pd.DataFrame) -> pd.DataFrame:
 def repeated_spans(documents: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """(id, first, last): runs of starts whose passages also start elsewhere in the corpus."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 1_000_000):
+        for batch in pieces(batches, "text", _PIECE):
             data, starts = flat_bytes(batch.column("text"))
-            anchor, chunk, row, first, last = chunks_of(data, starts, length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(chunk.view(np.int64)), batch.column("id").take(pa.array(row)),
-                 pa.array(first), pa.array(last)], ["anchor", "chunk", "id", "first", "last"])
+            # A text longer than a piece comes alone and is taken in parts, each with all passages that start in it.
+            parts = range(0, len(data) - length + 1, _PIECE) if batch.num_rows == 1 else [0]
+            for part in parts:
+                some = data[part:part + _PIECE + length - 1] if batch.num_rows == 1 else data
+                anchor, chunk, row, first, last = chunks_of(some, starts if batch.num_rows > 1 else np.array([0, len(some)]), length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor.view(np.int64)), pa.array(chunk.view(np.int64)), batch.column("id").take(pa.array(row)),
+                     pa.array(first + part), pa.array(last + part)], ["anchor", "chunk", "id", "first", "last"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1_000_000):

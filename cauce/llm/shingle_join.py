@@ -161,11 +161,10 @@ def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, token
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             found, starts = tokens.of(batch.column("text"))
-            bits = np.zeros((batch.num_rows, _WIDE), np.uint8)
+            wide = np.zeros((batch.num_rows, _WIDE // 64), np.int64)
             for i in range(batch.num_rows):
                 mine = (found[starts[i]:starts[i + 1]] & np.uint64(_WIDE - 1)).astype(np.int64)
-                bits[i] = np.bincount(mine, minlength=_WIDE) & 1
-            wide = np.packbits(bits, axis=1).view(np.int64)
+                wide[i] = np.packbits((np.bincount(mine, minlength=_WIDE) & 1).astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64))),
                  pa.array(list(wide), pa.list_(pa.int64()))], ["id", "tokens", "wide"])

@@ -19,6 +19,8 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _PLACES = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes of text that are hashed at once.
+_STRETCH = 500_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -41,7 +43,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0]:starts[-1]], starts - starts[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 500_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` text bytes; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
@@ -80,7 +82,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.concatenate([solid[1:], [False]])
     after[starts[1:][starts[1:] > 0] - 1] = False
     first, end = np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
-    return span_hashes(_LOWER[data], first, end), np.searchsorted(starts, first, side="right") - 1
+    owner = np.searchsorted(starts, first, side="right") - 1
+    hashes = np.empty(len(first), np.uint64)
+    at = 0
+    while at < len(first):
+        # A word's hash doesn't depend on its place, so a long text is hashed stretch by stretch.
+        stop = max(at + 1, int(np.searchsorted(end, first[at] + _STRETCH, side="right")))
+        low, high = int(first[at]), int(end[stop - 1])
+        hashes[at:stop] = span_hashes(_LOWER[data[low:high]], first[at:stop] - low, end[at:stop] - low)
+        at = stop
+    return hashes, owner
 
 
 def shingle_hashes(words: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

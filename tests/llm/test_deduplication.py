@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from cauce.llm import line_spread, repeated_text, shingle_join
+import numpy as np
+
+from cauce.llm import line_spread, repeated_text, shingle_join, text_arrays
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,3 +106,29 @@ def test_lines_count_sites_not_copies(spark):
     assert got[90].text is None and got[92].text == "" and got[91].text == "" and got[100].text == "often here"
     none = line_spread.drop_widespread_lines(pages, "doc_id", "text", "site", least_sites=13)
     assert none.selectExpr("sum(n_removed)").first()[0] == 0
+
+
+def test_lines_near_the_threshold_and_far_above_it_go(spark):
+    """Made-up footers on 9, 10, 11 and 90 sites; rows without a key are cleaned too."""
+    rows = [(None if s % 4 == 0 else s, f"s{s}", f"foot {n}\nbody {n} {s}") for n in (9, 10, 11, 90) for s in range(n)]
+    pages = spark.createDataFrame(rows, "doc_id long, site string, text string")
+    got = line_spread.drop_widespread_lines(pages, "doc_id", "text", "site", least_sites=10).collect()
+    assert sorted(r.text for r in got) == sorted(t if t.startswith("foot 9\n") else t.split("\n")[1] for _, _, t in rows)
+
+
+def test_long_texts_are_cut_in_parts_without_losing_passages():
+    r = np.random.default_rng(1)
+    data = r.integers(97, 123, 5000).astype(np.uint8)
+    whole = repeated_text.chunks_of(data, np.array([0, len(data)]), 400)
+    starts = lambda found, by=0: {(int(a), i + by) for a, f, l in zip(found[0], found[3], found[4]) for i in range(f, l + 1)}
+    parts = set().union(*(starts(repeated_text.chunks_of(part := data[i:i + 1000 + 399], np.array([0, len(part)]), 400), i)
+                          for i in range(0, len(data) - 399, 1000)))
+    assert parts == starts(whole)
+
+
+def test_words_hash_alike_wherever_they_stand(monkeypatch):
+    data = np.frombuffer(b"one two  three one " * 40 + b"x" * 90 + b" two", np.uint8)
+    whole = text_arrays.word_hashes(data, np.array([0, 200, len(data)]))
+    monkeypatch.setattr(text_arrays, "_STRETCH", 16)
+    again = text_arrays.word_hashes(data, np.array([0, 200, len(data)]))
+    assert (whole[0] == again[0]).all() and (whole[1] == again[1]).all()
