@@ -18,13 +18,13 @@ from cauce.llm.storage import stored
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null or letterless texts, and undecided ones."""
     known = language_id.dictionaries(docs, "doc_id", "text", "lang")
-    judged = docs.withColumn("_language", language_id.identify(F.col("text"), known))
-    return judged.where("_language.accepted").drop("_language")
+    judged = docs.select(F.struct("*").alias("doc"), language_id.identify(F.col("text"), known).alias("language"))
+    return judged.where("language.accepted").select("doc.*")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own, ``_row``; stored, so that every reader sees the same keys."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """Each row as the struct ``doc``, with a key of its own, ``row``; stored, so that every reader sees the same keys."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +33,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Only texts count: different documents under one doc_id, or without one, all stay.
     """
     rows = numbered(docs)
-    groups = shingle_join.similar_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = stored(groups.groupBy("component_id").agg(first.alias("first")).select("first._row"), "kept")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = shingle_join.similar_groups(rows.select("row", "doc.text"), "row").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = stored(groups.groupBy("component_id").agg(first.alias("first")).select("first.row"), "kept")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     rows = numbered(docs)
-    found = benchmark_leaks.leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_row")
-    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    found = benchmark_leaks.leaks(rows.select("row", "doc.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row")
+    return rows.join(found.select("row").distinct(), "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +52,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each document's share of the mix is rounded up or down at random, seeded
     by its id and text, so sources come out near their targets.
     """
-    rows = numbered(docs.withColumn("_seed", F.xxhash64("doc_id", "text")))
-    sized = rows.select("_row", "_seed", "source", F.regexp_count("text", F.lit(source_mix.WORDS)).alias("words"))
-    mixed = source_mix.mix(sized, "_row", "source", "words", [5.0, 2.0, 1.0], place="_seed")
-    shares = mixed.where("taken > 0").select("_row", (F.col("taken") / F.col("size")).alias("_share"))
-    copies = F.floor(F.col("_share") + source_mix.uniform(F.col("_seed"), seed=31)).cast("int")
-    return (rows.join(shares, "_row").withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    rows = numbered(docs)
+    sized = rows.select("row", F.xxhash64("doc.doc_id", "doc.text").alias("seed"), "doc.source",
+                        F.regexp_count("doc.text", F.lit(source_mix.WORDS)).alias("words"))
+    mixed = source_mix.mix(sized, "row", "source", "words", [5.0, 2.0, 1.0], place="seed")
+    shares = mixed.where("taken > 0").select("row", (F.col("taken") / F.col("size")).alias("share"))
+    seed = F.xxhash64("doc.doc_id", "doc.text")
+    copies = F.floor(F.col("share") + source_mix.uniform(seed, seed=31)).cast("int")
+    return (rows.join(shares, "row").withColumn("copies", copies).where("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
