@@ -1,5 +1,5 @@
 """Activity logs as streams: a validated activity table with quarantine, and
-per-athlete daily totals that absorb late rows."""
+a table of per-athlete daily totals that late rows change."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.functions.dates import parse_date
+from cauce.session import cut_lineage
 from cauce.sources.tables import SCHEMAS
 from cauce.streaming.sinks import read_batches, read_table_dir, write_batch
 
@@ -16,7 +17,7 @@ MAX_DISTANCE_M = 200_000
 ACTIVITY_SCHEMA = ("sport string, email string, session_date date, distance_m int, heart_rate int, "
                    "active_minutes int, synced_at timestamp")
 QUARANTINE_SCHEMA = "sport string, reason string, row string"
-DAILY_PARTIAL_SCHEMA = "sport string, email string, session_date date, day_sum bigint, day_rows bigint"
+DAILY_SCHEMA = "sport string, email string, session_date date, day_sum bigint, day_rows bigint"
 
 
 def log_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -79,42 +80,61 @@ def read_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def update_daily(spark: SparkSession, source_dir: str, partials_dir: str, checkpoint_dir: str) -> None:
-    """Fold each micro-batch of both logs into per-(sport, email, day) partial
-    totals.  A late row simply adds a partial for its day, so no row is ever
-    dropped for lateness and no state is kept between batches."""
+def current_days(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The daily totals of one log as its latest batch left them, or as they were ``before`` a batch.
+
+    Each month counts as the last batch wrote it; older copies aren't read."""
+    held = read_batches(spark, folder, f"{DAILY_SCHEMA}, month string, batch int")
+    if before is not None:
+        held = held.where(F.col("batch") < before)
+    latest = held.groupBy("month").agg(F.max("batch").alias("batch")).collect()
+    copies = [f"{row['month']}/{row['batch']}" for row in latest]
+    return held.where(F.concat_ws("/", "month", "batch").isin(copies)).drop("batch")
+
+
+def merge_days(changes: DataFrame, folder: str, batch_id: int) -> None:
+    """Add ``changes`` (totals by athlete and day) to the daily table in ``folder``.
+
+    Only the months that hold changed days are read and written again.  A
+    replayed batch starts from what the batches before it left, so nothing
+    counts twice."""
+    changes = changes.withColumn("month", F.date_format("session_date", "yyyy-MM"))
+    months = [row[0] for row in changes.select("month").distinct().collect()]
+    held = current_days(changes.sparkSession, folder, before=batch_id).where(F.col("month").isin(months))
+    merged = (held.unionByName(changes).groupBy("sport", "email", "session_date", "month")
+              .agg(F.sum("day_sum").alias("day_sum"), F.sum("day_rows").alias("day_rows")))
+    write_batch(merged, folder, batch_id, "month")
+
+
+def update_daily(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+    """Merge each micro-batch of both logs into the daily table by sport, athlete and day.
+
+    A late row changes its day like any other, so no row is dropped for
+    lateness and no state is kept between batches."""
     for table, sport in LOGS:
         stream = log_stream(spark, source_dir, table)
 
-        def sink(batch: DataFrame, batch_id: int, sport=sport):
-            partial = (batch.select(F.lit(sport).alias("sport"), "email",
+        def sink(batch: DataFrame, batch_id: int, sport=sport, table=table):
+            changes = (batch.select(F.lit(sport).alias("sport"), "email",
                                     parse_date("session_date").alias("session_date"), "distance_m")
                        .where(F.col("email").isNotNull() & F.col("session_date").isNotNull())
                        .groupBy("sport", "email", "session_date")
                        .agg(F.sum(F.col("distance_m").cast("long")).alias("day_sum"),
                             F.count(F.lit(1)).alias("day_rows")))
-            write_batch(partial, f"{partials_dir}/{table}", batch_id)
+            merge_days(cut_lineage(changes), f"{table_dir}/{table}", batch_id)
 
         query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint_dir}/{table}")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
 
-def daily_totals_table(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """Merge the partials by key: the daily table as of the last batch."""
-    parts = [read_table_dir(spark, f"{partials_dir}/{t}", DAILY_PARTIAL_SCHEMA) for t, _ in LOGS]
-    merged = (parts[0].unionByName(parts[1]).groupBy("sport", "email", "session_date")
-              .agg(F.sum("day_sum").alias("day_sum"), F.sum("day_rows").alias("day_rows")))
-    return (merged.where(F.col("day_sum").isNotNull())
+def daily_totals_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The daily table of both logs; days without any known distance are left out."""
+    days = current_days(spark, f"{table_dir}/{LOGS[0][0]}").unionByName(current_days(spark, f"{table_dir}/{LOGS[1][0]}"))
+    return (days.where(F.col("day_sum").isNotNull()).drop("month")
             .withColumn("day_avg", F.col("day_sum") / F.col("day_rows")))
 
 
-def compact_daily(spark: SparkSession, partials_dir: str, target_dir: str) -> DataFrame:
-    """Write the merged daily table once, so readers skip the partials."""
-    daily_totals_table(spark, partials_dir).write.mode("overwrite").parquet(target_dir)
-    return spark.read.parquet(target_dir)
-
-
 def activity_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream both logs from ``base_dir`` into a fresh activity table and
     return it."""
@@ -129,5 +149,5 @@ def daily_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from cauce.session import workspace
 
     root = workspace(spark, "daily-activity")
-    update_daily(spark, base_dir, f"{root}/partials", f"{root}/checkpoints")
-    return daily_totals_table(spark, f"{root}/partials")
+    update_daily(spark, base_dir, f"{root}/days", f"{root}/checkpoints")
+    return daily_totals_table(spark, f"{root}/days")

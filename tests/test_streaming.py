@@ -1,3 +1,4 @@
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -78,3 +79,17 @@ def test_late_files_lose_no_row(spark, small_dir, tmp_path):
         run()
     held = activity.read_activity(spark, f"{tmp_path}/t").count() + spark.read.parquet(f"{tmp_path}/q/run_log").count()
     assert held == rows.distinct().count()
+
+
+def test_late_rows_change_only_their_month(spark, tmp_path):
+    """Made-up days in three batches; the second one is replayed after a half-written attempt."""
+    folder, schema = f"{tmp_path}/days", "sport string, email string, session_date date, day_sum long, day_rows long"
+    day = lambda month, n: datetime.date(2024, month, n)
+    merge = lambda rows, number: activity.merge_days(spark.createDataFrame([("Correr", *r) for r in rows], schema), folder, number)
+    read = lambda: sorted((r.email, r.session_date, r.day_sum, r.day_rows) for r in activity.current_days(spark, folder).collect())
+    merge([("a", day(1, 5), 10, 2), ("b", day(2, 1), 7, 1), ("c", day(1, 6), None, 1)], 0)
+    merge([("a", day(1, 5), 99, 9)], 1)
+    merge([("a", day(1, 5), 5, 1), ("c", day(1, 6), 3, 1)], 1)
+    merge([("d", day(3, 1), 1, 1)], 2)
+    assert read() == [("a", day(1, 5), 15, 3), ("b", day(2, 1), 7, 1), ("c", day(1, 6), 3, 2), ("d", day(3, 1), 1, 1)]
+    assert sorted(p.name for p in (tmp_path / "days" / "batch=1").glob("month=*")) == ["month=2024-01"]
