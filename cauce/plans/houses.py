@@ -55,6 +55,7 @@ def usable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_cast_report(houses: DataFrame) -> DataFrame:
+    """How many sales have a price that is no number, and how many lack the floors after the cast."""
     return houses.agg(F.count_if(F.col("price_dec").isNull() & F.col("price").isNotNull()).alias("price_cast_failed"),
                       F.count_if(F.col("floors").isNull()).alias("floors_missing"))
 
@@ -77,16 +78,17 @@ def regression_split(spark: SparkSession, base_dir: str, seed: int = 42):
 
 def house_price_regression(spark: SparkSession, base_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Linear price model tuned by 10-fold cross-validated RMSE on training
-    rows; test rmse and r2, and the row counts.  Predictions (with house_id)
-    and the tuned model are stored."""
+    rows; test rmse and r2, and the row counts.  Predictions (with house_id),
+    the tuned model and the number of failed casts are stored."""
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     from cauce.operators import evaluation, models
-    from cauce.session import workspace
+    from cauce.session import publish, workspace
 
     out_dir = out_dir or workspace(spark, "house-prices")
+    publish(price_cast_report(usable_sales(spark, base_dir)), "casts", f"{out_dir}/failed_casts")
     train, test, _ = regression_split(spark, base_dir, seed)
     train = models.with_folds(train, "__row", seed + 1, 10)
     lr = LinearRegression(maxIter=10)
