@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ast
+import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from cauce.functions.dates import CATALOG_DATE_FORMATS, parse_date
+from cauce.functions.random import uniform
 from cauce.operators import cleaning
 from cauce.plans.games import NOT_SPECIFIED
 from cauce.sources.tables import read_table
@@ -80,3 +82,71 @@ def catalog_release_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.col("release_date").isNull().alias("undated"))
             .groupBy("release_year", "platform_count")
             .agg(F.count(F.lit(1)).alias("games"), F.count_if("undated").alias("without_date")))
+
+
+CATEGORIES = ("console", "genres", "publisher", "product_rating")
+HIT_FEATURES = (*[f"{c}_rate" for c in CATEGORIES], "year", "year_known", "user_score")
+
+
+def hit_metrics(train: DataFrame, test: DataFrame) -> DataFrame:
+    """(metric, value) from rows with ``label`` and ``chance``, both from 0 to 1; see ``game_hit_classification``."""
+    from cauce.operators.evaluation import roc_auc
+
+    yes, called = F.col("label") == 1, F.col("chance") >= 0.5
+    right = test.agg(F.count_if(yes == called).alias("right"), F.count_if(yes & called).alias("hits"), F.count_if(called).alias("called"),
+                     F.count_if(yes).alias("yes"), F.count(F.lit(1)).alias("n")).first()
+    auc = roc_auc(test, yes, "chance").first()["auc"]
+    chance = F.least(F.greatest(F.when(yes, F.col("chance")).otherwise(1 - F.col("chance")), F.lit(1e-15)), F.lit(1.0))
+    fit = train.agg(F.avg(-F.log(chance)).alias("loss"), F.avg("label").alias("share"), F.count(F.lit(1)).alias("n")).first()
+    constant = -sum(p * math.log(p) for p in (fit.share or 0.0, 1 - (fit.share or 0.0)) if p > 0)
+
+    def share(part: int, whole: int) -> float:
+        return part / whole if whole else 0.0
+
+    found = {"accuracy": share(right.right, right.n), "precision_yes": share(right.hits, right.called),
+             "recall_yes": share(right.hits, right.yes), "auc": auc, "majority_share": share(max(right.yes, right.n - right.yes), right.n),
+             "train_log_loss": fit.loss or 0.0, "constant_log_loss": constant, "train_rows": float(fit.n), "test_rows": float(right.n)}
+    return train.sparkSession.createDataFrame(list(found.items()), "metric string, value double")
+
+
+def game_hit_classification(spark: SparkSession, base_dir: str, folder: str | None = None, seed: int = 17) -> DataFrame:
+    """Predict from catalogue facts whether a game sells over 100,000 copies, and measure how far the model can be trusted.
+
+    All rows of a title are on one side of the 80/20 split.  Categories become
+    the log odds of a hit among the training rows with the same value; a
+    logistic regression weighs them with year and score.  Metrics of the test
+    rows stand beside the share of the commoner class, and the training loss
+    beside that of always predicting the training share.  ``folder`` receives
+    the encoder's tables, the model and the test predictions.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    from cauce.operators.encoding import RateEncoder
+    from cauce.operators.features import named_vector
+    from cauce.session import cut_lineage, publish, workspace
+
+    folder = folder or workspace(spark, "game-hit-model")
+    rows = game_hit_table(spark, base_dir, f"{folder}/input").select(
+        "title_key", *CATEGORIES, "user_score", (F.col("sold_100k") == "Yes").cast("int").alias("label"),
+        # Years count in decades from 2000, so that weights have a similar size.
+        F.coalesce((F.col("release_year") - 2000) / 10, F.lit(0.0)).alias("year"), F.col("release_year").isNotNull().cast("int").alias("year_known"),
+        uniform(seed, "title_key").alias("_draw"), F.floor(uniform(seed + 1, "title_key") * 5).cast("int").alias("fold"))
+    train, test = rows.where("_draw < 0.8"), rows.where("_draw >= 0.8")
+    encoder = RateEncoder(CATEGORIES, "label", "fold").fit(train, f"{folder}/encoder")
+
+    def prepared(part: DataFrame, training: bool) -> DataFrame:
+        encoded = encoder.transform(part, training)
+        return cut_lineage(encoded.select("title_key", "console", "label", named_vector({c: F.col(c) for c in HIT_FEATURES})))
+
+    known, new = prepared(train, True), prepared(test, False)
+    share = known.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        # Without both classes there is nothing to learn but the share itself.
+        judged = [part.withColumn("chance", F.lit(float(share or 0.0))) for part in (known, new)]
+    else:
+        model = LogisticRegression(maxIter=200, tol=1e-9).fit(known)
+        model.write().save(f"{folder}/model")
+        judged = [model.transform(part).withColumn("chance", F.get(vector_to_array("probability"), F.lit(1))) for part in (known, new)]
+    publish(judged[1].select("title_key", "console", "label", "chance"), "predictions", f"{folder}/predictions")
+    return hit_metrics(*judged)

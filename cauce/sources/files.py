@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -39,11 +42,6 @@ def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None
     return spark.read.jdbc(url=url, table=table, properties=props)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
-    """CSV with inferred column types (for exploration; jobs declare schemas)."""
-    return spark.read.option("header", str(header).lower()).option("sep", sep).option("inferSchema", "true").csv(path)
-
-
 class SchemaRegistry:
     """Pick a declared schema by the first registered name found in a path,
     in registration order; an unknown path fails."""
@@ -62,19 +60,26 @@ class SchemaRegistry:
 
 
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Image files in ``folder`` as (origin, height, width, grey) with grey
-    levels 0.299R + 0.587G + 0.114B per pixel, row by row.  Spark's image
-    reader decodes in tasks; the conversion runs as column expressions over
-    the BGR bytes."""
-    raw = spark.read.format("image").option("dropInvalid", "true").load(folder)
-    img = raw.select("image.origin", "image.height", "image.width", "image.nChannels", "image.data")
-    from pyspark.sql import functions as F
-
-    n = F.col("height") * F.col("width")
-    px = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.when(
-        F.col("nChannels") >= 3,
-        F.round(F.lit(0.114) * F.conv(F.hex(F.substring("data", i * F.col("nChannels") + 1, 1)), 16, 10).cast("double")
-                + F.lit(0.587) * F.conv(F.hex(F.substring("data", i * F.col("nChannels") + 2, 1)), 16, 10).cast("double")
-                + F.lit(0.299) * F.conv(F.hex(F.substring("data", i * F.col("nChannels") + 3, 1)), 16, 10).cast("double"))
-    ).otherwise(F.conv(F.hex(F.substring("data", i + 1, 1)), 16, 10).cast("double")).cast("int"))
-    return img.select("origin", "height", "width", px.alias("grey"))
+    """Every image file under ``folder`` as (origin, height, width, grey), with the columns of a partitioned folder.
+
+    grey has 0.299 red + 0.587 green + 0.114 blue of each pixel, rounded, row
+    by row from the top left.  Files that are no readable image have a row with
+    a null height, width and grey, so no file goes unnamed.
+    """
+    raw = spark.read.format("image").option("dropInvalid", "false").load(folder)
+    good = F.col("image.height") > 0
+
+    @F.arrow_udf("array<int>")
+    def grey(images: pa.Array) -> pa.Array:
+        out = []
+        for image in images.to_pylist():
+            if image is None:
+                out.append(None)
+                continue
+            pixels = np.frombuffer(image["data"], np.uint8).reshape(-1, image["nChannels"]).astype(np.int64)
+            # Channels are blue, green, red and perhaps opacity; weights in thousandths keep halves exact.
+            out.append((pixels[:, :3] @ [114, 587, 299] + 500) // 1000 if image["nChannels"] >= 3 else pixels[:, 0])
+        return pa.array(out, pa.list_(pa.int32()))
+
+    return raw.select("image.origin", F.when(good, F.col("image.height")).alias("height"), F.when(good, F.col("image.width")).alias("width"),
+                      grey(F.when(good, F.struct("image.nChannels", "image.data"))).alias("grey"), *[c for c in raw.columns if c != "image"])
