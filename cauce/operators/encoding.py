@@ -37,7 +37,8 @@ class RateEncoder:
         if not own:
             return total
         mine = counts.select(*value, "fold", F.col("n").alias("_n"), F.col("yes").alias("_yes"))
-        joined = mine.join(total, value) if value else mine.crossJoin(total)
+        same = mine["value"].eqNullSafe(total["value"]) if value else F.lit(True)
+        joined = mine.join(total, same).drop(*[total[c] for c in value])
         return joined.select(*value, "fold", (F.col("n") - F.col("_n")).alias("n"), (F.col("yes") - F.col("_yes")).alias("yes"))
 
     def transform(self, rows: DataFrame, training: bool = False) -> DataFrame:

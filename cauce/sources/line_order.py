@@ -14,12 +14,12 @@ from cauce.sources.activity_exports import CSV
 def read_lines(spark: SparkSession, path: str, columns: dict[str, str], name: str, folder: str) -> DataFrame:
     """The records of a CSV export with ``line_no``, counted from 1 over all its files in the order of their names.
 
-    Files have no header.  Null, NaN and empty text load as null; all other
+    Files have no header, and line feeds end their lines.  Null, NaN and empty text load as null; all other
     text stays as it is.  Lines are numbered where they are read: only the
     number of lines in each file is gathered.
     """
     text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = spark.read.schema(text).options(**CSV).csv(path).select(
+    rows = spark.read.schema(text).options(**CSV, lineSep="\n").csv(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_split"))
     values = [F.when(~F.col(c).isin("", "NaN"), F.col(c)).cast(kind).alias(c) if kind != "string"
               else F.when(F.col(c) != "", F.col(c)).alias(c) for c, kind in columns.items()]
