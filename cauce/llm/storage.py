@@ -8,11 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Paths of the tables stored so far in the innermost ``passing_tables`` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; a private one only on a single machine."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -24,10 +31,26 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are stored within the block when it ends, but for those stored to ``last``."""
+    paths: list[str] = []
+    outer = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in paths:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def stored(rows: DataFrame, name: str, last: bool = False) -> DataFrame:
     """Write ``rows`` once as Parquet in the shared folder and return the written table."""
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    if not last and (passing := _passing.get()) is not None:
+        passing.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
