@@ -8,11 +8,12 @@ input of the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauce.llm import benchmark_leaks, language_id, shingle_join, source_mix, stratified_shards
-from cauce.llm.storage import stored
+from cauce.llm.storage import passing_tables, small_side, stored
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +24,19 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Each row as the struct ``doc``, with a key of its own, ``row``; stored, so that every reader sees the same keys."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    """Each row as the struct ``doc``, with a key of its own, ``row``: the number of its file and its place in it.
+
+    Texts aren't copied for that.  Rows that don't come straight from files are written first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.select(place["file_path"].alias("file"), place["row_index"].alias("place"), F.struct("*").alias("doc"))
+    except AnalysisException:
+        return numbered(stored(docs, "documents"))
+    # One line for each file.
+    files = placed.select("file").distinct().withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long"))
+    return placed.join(small_side(stored(files, "files")), "file").select(
+        (F.shiftleft("number", 40) + F.col("place")).alias("row"), "doc")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +45,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Only texts count: different documents under one doc_id, or without one, all stay.
     """
     rows = numbered(docs)
-    groups = shingle_join.similar_groups(rows.select("row", "doc.text"), "row").join(rows.select("row", "doc.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    kept = stored(groups.groupBy("component_id").agg(first.alias("first")).select("first.row"), "kept")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    with passing_tables(spark):
+        groups = shingle_join.similar_groups(rows.select("row", "doc.text"), "row").join(rows.select("row", "doc.doc_id"), "row")
+        kept = stored(groups.groupBy("component_id").agg(first.alias("first")).select("first.row"), "kept", last=True)
+    return rows.join(small_side(kept), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     rows = numbered(docs)
     found = benchmark_leaks.leaks(rows.select("row", "doc.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row")
-    return rows.join(found.select("row").distinct(), "row", "left_anti").select("doc.*")
+    leaking = stored(found.select("row").distinct(), "leaking")
+    return rows.join(small_side(leaking), "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +70,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sized = rows.select("row", F.xxhash64("doc.doc_id", "doc.text").alias("seed"), "doc.source",
                         F.regexp_count("doc.text", F.lit(source_mix.WORDS)).alias("words"))
     mixed = source_mix.mix(sized, "row", "source", "words", [5.0, 2.0, 1.0], place="seed")
-    shares = mixed.where("taken > 0").select("row", (F.col("taken") / F.col("size")).alias("share"))
+    shares = stored(mixed.where("taken > 0").select("row", (F.col("taken") / F.col("size")).alias("share")), "shares")
     seed = F.xxhash64("doc.doc_id", "doc.text")
     copies = F.floor(F.col("share") + source_mix.uniform(seed, seed=31)).cast("int")
-    return (rows.join(shares, "row").withColumn("copies", copies).where("copies > 0")
+    return (rows.join(small_side(shares), "row").withColumn("copies", copies).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
