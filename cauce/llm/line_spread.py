@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cauce.llm.storage import stored
+from cauce.llm.storage import small_side, stored
 
 
 def _lines(text: Column) -> Column:
@@ -31,14 +31,11 @@ def widespread_lines(pages: DataFrame, text: str, site: str, least_sites: int =
         pages.select(F.col(site).cast("string").alias("site"), F.explode(_lines(F.col(text))).alias("line"))
         .select("site", _hash(F.col("line")).alias("line_hash"))
         .where("line_hash is not null and site is not null"), "line-sites")
-    # A line of one site is settled by its least and greatest site; only the others need a sketch.
-    shared = (lines.groupBy("line_hash").agg(F.min("site").alias("a"), F.max("site").alias("z"))
-              .where("a < z").select("line_hash"))
-    spread = stored(lines.join(shared, "line_hash").groupBy("line_hash")
-                    .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites")), "line-spread")
+    spread = stored(lines.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"))
+                    .where(F.col("sites") >= least_sites * (1 - error)), "line-spread")
     sure = spread.where(F.col("sites") > least_sites * (1 + error)).select("line_hash")
-    near = spread.where(F.col("sites").between(least_sites * (1 - error), least_sites * (1 + error)))
-    exact = (lines.join(near.select("line_hash"), "line_hash").groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
+    near = spread.where(F.col("sites") <= least_sites * (1 + error)).select("line_hash")
+    exact = (lines.join(small_side(near), "line_hash").groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
              .where(F.col("sites") >= least_sites).select("line_hash"))
     return sure.union(exact)
 
