@@ -9,9 +9,12 @@ quantiles) use the range-bucketed prefix sums of ``ordering``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,25 +239,35 @@ def kernel_density(df: DataFrame, x: str, group: str, points: int = 200) -> Data
     """Gaussian kernel density per group on a common grid of ``points``
     between the overall minimum and maximum, bandwidth σ·n^(−1/5).
 
-    Each row contributes to every grid point; the grid is generated inside
-    the row (no join) and partial aggregation folds the contributions per
-    task, so the shuffle carries only (group, point) sums.
+    Every task adds its rows to one grid per group, so the shuffle carries
+    one grid for each task and group, whatever the number of rows.
     """
-    data = df.where(F.col(x).isNotNull() & F.col(group).isNotNull())
-    grid = data.agg(F.min(F.col(x).cast("double")).alias("__a"), F.max(F.col(x).cast("double")).alias("__b"))
-    params = (data.groupBy(group).agg(F.count(F.lit(1)).alias("__n"),
-                                      F.stddev_samp(F.col(x).cast("double")).alias("__sd"))
+    data = df.where(F.col(x).isNotNull() & F.col(group).isNotNull()).select(group, F.col(x).cast("double").alias("__x"))
+    grid = data.agg(F.min("__x").alias("__a"), F.max("__x").alias("__b"))
+    params = (data.groupBy(group).agg(F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__sd"))
               .where((F.col("__n") >= 2) & (F.col("__sd") > 0))
-              .withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2)))
-    step = (F.col("__b") - F.col("__a")) / F.lit(float(points - 1))
-    contrib = (data.join(F.broadcast(params), group).crossJoin(F.broadcast(grid))
-               .select(group, "__n", "__h", F.col(x).cast("double").alias("__x"), "__a", "__b",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
-               .withColumn("x", F.col("__a") + F.col("k") * step)
-               .groupBy(group, "k", "x", "__n", "__h")
-               .agg(F.sum(F.exp(-F.pow((F.col("x") - F.col("__x")) / F.col("__h"), 2) / 2.0)).alias("__s")))
-    return contrib.select(group, "k", "x", (F.col("__s") / (F.col("__n") * F.col("__h")
-                                                           * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+              .select(group, "__n", (F.col("__sd") * F.pow(F.col("__n").cast("double"), -0.2)).alias("__h"))
+              .crossJoin(grid))
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grids, sums = {}, {}
+        for batch in batches:
+            for key, rows in batch.groupby(group):
+                if key not in grids:
+                    n, h, a, b = rows[["__n", "__h", "__a", "__b"]].iloc[0]
+                    grids[key] = a + np.arange(points) * ((b - a) / (points - 1)), h, n * h * math.sqrt(2 * math.pi)
+                    sums[key] = np.zeros(points)
+                at, h, scale = grids[key]
+                values = rows["__x"].to_numpy()
+                for i in range(0, len(values), 1024):
+                    far = (at[:, None] - values[i:i + 1024]) / h
+                    sums[key] += np.exp(-far * far / 2).sum(axis=1) / scale
+        for key, held in sums.items():
+            yield pd.DataFrame({group: key, "k": np.arange(points), "x": grids[key][0], "density": held})
+
+    kind = df.schema[group].dataType.simpleString()
+    parts = data.join(F.broadcast(params), group).mapInPandas(add, f"`{group}` {kind}, k int, x double, density double")
+    return parts.groupBy(group, "k", "x").agg(F.sum("density").alias("density"))
 
 
 def normal_qq(df: DataFrame, x: str, buckets: int = 64) -> DataFrame:

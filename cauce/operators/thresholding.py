@@ -22,20 +22,18 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+def _row_counts(values, size: int) -> np.ndarray:
+    """How often each bin 0..size−1 occurs in one array; nulls and other numbers are left out."""
+    arr = np.asarray(values if values is not None else [], dtype=np.float64)
+    arr = arr[~np.isnan(arr)].astype(np.int64)
+    return np.bincount(arr[(arr >= 0) & (arr < size)], minlength=size)
+
+
 def bincount_udf(size: int):
     """Arrow-batched per-row histogram: array of integer bins → ``size`` counts."""
     @pandas_udf("array<long>")
     def counts(values: pd.Series) -> pd.Series:
-        out = []
-        for v in values:
-            if v is None:
-                out.append(None)
-                continue
-            arr = np.asarray(v, dtype=np.float64)
-            arr = arr[~np.isnan(arr)].astype(np.int64)
-            arr = arr[(arr >= 0) & (arr < size)]
-            out.append(np.bincount(arr, minlength=size))
-        return pd.Series(out)
+        return pd.Series([None if v is None else _row_counts(v, size) for v in values])
     return counts
 
 
@@ -134,61 +132,60 @@ def threshold_udf(size: int):
     def best(values: pd.Series) -> pd.DataFrame:
         found = []
         for v in values:
-            arr = np.asarray(v if v is not None else [], dtype=np.float64)
-            arr = arr[~np.isnan(arr)].astype(np.int64)
-            found.append(row_threshold(np.bincount(arr[(arr >= 0) & (arr < size)], minlength=size)))
+            found.append(row_threshold(_row_counts(v, size)))
         return pd.DataFrame(found, columns=["threshold", "cost"]).astype({"cost": "float64"})
     return best
 
 
-def normal_pdf_var(z: Column, mean: Column, var: Column) -> Column:
-    return F.exp(-F.pow(z - mean, 2) / (2 * var)) / F.sqrt(2 * math.pi * var)
-
-
-def model_distance(bins: DataFrame, key: str, pieces: DataFrame, piece_of_bin: Column) -> DataFrame:
-    """Bhattacharyya distance −ln Σ_z √(q(z) p(z)) between each series'
-    histogram p and a piecewise normal model q(z) = P·N(z; mean, var).
-
-    ``pieces`` holds (key, piece, P, mean, var); ``piece_of_bin`` maps a bin z
-    to its piece.  Null when a piece that covers a bin lacks a positive P or
-    var or a mean."""
-    total = Window.partitionBy(key)
-    p = bins.withColumn("__p", F.try_divide(F.col("n").cast("double"), F.sum("n").over(total))).withColumn(
-        "piece", piece_of_bin)
-    joined = p.join(pieces, [key, "piece"], "left")
-    ok = (F.col("P") > 0) & (F.col("var") > 0) & F.col("mean").isNotNull()
-    q = F.when(ok, F.col("P") * normal_pdf_var(F.col("z").cast("double"), F.col("mean"), F.col("var")))
-    agg = joined.groupBy(key).agg(F.sum(F.sqrt(q * F.col("__p"))).alias("__bc"),
-                                  F.count_if(~F.coalesce(ok, F.lit(False))).alias("__bad"))
-    return agg.select(key, F.when((F.col("__bad") == 0) & (F.col("__bc") > 0), -F.log("__bc")).alias("distance"))
-
-
-def region_moments(bins: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
-    """(key, region, p, mean, var) for regions between given cuts; the cut bins
-    belong to no region.  Rounded half-even to 3 decimals; empty regions have
-    null mean and var."""
-    z = F.col("z")
-    region = None
-    bounds = [None, *cuts, None]
-    for r in range(len(cuts) + 1):
-        lo, hi = bounds[r], bounds[r + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (z > lo)
-        if hi is not None:
-            cond = cond & (z < hi)
-        region = F.when(cond, r + 1) if region is None else region.when(cond, r + 1)
-    n = F.col("n").cast("long")
-    zl = z.cast("long")
-    tagged = bins.withColumn("region", region)
-    sums = tagged.groupBy(key).agg(
-        F.sum(n).alias("__N"),
-        *[F.sum(F.when(F.col("region") == r, n).otherwise(0)).alias(f"s0_{r}") for r in range(1, len(cuts) + 2)],
-        *[F.sum(F.when(F.col("region") == r, n * zl).otherwise(0)).alias(f"s1_{r}") for r in range(1, len(cuts) + 2)],
-        *[F.sum(F.when(F.col("region") == r, n * zl * zl).otherwise(0)).alias(f"s2_{r}")
-          for r in range(1, len(cuts) + 2)])
-    rows = []
-    for r in range(1, len(cuts) + 2):
-        p, m, v = _moment_cols(F.col(f"s0_{r}"), F.col(f"s1_{r}"), F.col(f"s2_{r}"), F.col("__N"))
-        rows.append(F.struct(F.lit(r).alias("region"), p.alias("p"), m.alias("mean"), v.alias("var")))
-    return sums.select(key, F.explode(F.array(*rows)).alias("m")).select(key, "m.*")
+def row_pieces(counts: np.ndarray, cuts: Sequence[int]) -> tuple[list, list, list, float | None]:
+    """Shares, means and variances of the regions between the cuts, and how far normal pieces are from the counts.
+
+    The cut bins are in no region.  Values are rounded half-even to three decimals; an empty region has no mean and
+    variance.  The distance is −ln Σ_z √(q(z) p(z)), where p are the shares of the bins and q is share · N(z; mean, var)
+    of the region that ends after z or starts at it.  It is null when a region that covers a bin lacks a positive share
+    or variance.
+    """
+    z = np.arange(len(counts), dtype=np.int64)
+    total = int(counts.sum())
+    shares, means, spreads, overlap, whole = [], [], [], 0.0, total > 0
+    for lo, hi in zip([-1, *cuts], [*cuts, len(counts)]):
+        n, at = counts[lo + 1:hi].astype(np.int64), z[lo + 1:hi]
+        s0, s1, s2 = (int((n * at**k).sum()) for k in range(3))
+        share = float(_rounded(np.array([s0 / total]))[0]) if total else None
+        mean, spread = (_rounded(np.array([s1 / s0, (s2 * s0 - s1 * s1) / float(s0) ** 2])).tolist()
+                        if s0 else (None, None))
+        shares.append(share)
+        means.append(mean)
+        spreads.append(spread)
+        covered = slice(max(lo, 0), hi)
+        if share and spread:
+            q = share * np.exp(-(z[covered] - mean) ** 2 / (2 * spread)) / math.sqrt(2 * math.pi * spread)
+            overlap += float(np.sqrt(q * counts[covered] / total).sum())
+        elif len(z[covered]):
+            whole = False
+    return shares, means, spreads, -math.log(overlap) if whole and overlap > 0 else None
+
+
+def threshold_fit_udf(size: int):
+    """Arrow-batched optimal threshold of an array of bin numbers, and the distance of its two normal pieces."""
+    @pandas_udf(T.StructType([T.StructField("threshold", T.IntegerType()), T.StructField("distance", T.DoubleType())]))
+    def fit(values: pd.Series) -> pd.DataFrame:
+        found = []
+        for v in values:
+            counts = _row_counts(v, size)
+            threshold, _ = row_threshold(counts)
+            found.append((threshold, row_pieces(counts, [threshold])[3]))
+        return pd.DataFrame(found, columns=["threshold", "distance"]).astype({"distance": "float64"})
+    return fit
+
+
+def pieces_udf(size: int, cuts: Sequence[int]):
+    """Arrow-batched ``row_pieces`` of an array of bin numbers at given cuts."""
+    numbers = T.ArrayType(T.DoubleType())
+
+    @pandas_udf(T.StructType([*[T.StructField(c, numbers) for c in ("p", "mean", "var")],
+                              T.StructField("distance", T.DoubleType())]))
+    def fit(values: pd.Series) -> pd.DataFrame:
+        found = [row_pieces(_row_counts(v, size), cuts) for v in values]
+        return pd.DataFrame(found, columns=["p", "mean", "var", "distance"]).astype({"distance": "float64"})
+    return fit

@@ -4,10 +4,13 @@ naive Bayes classifiers (categorical and normal) fitted as tables."""
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cauce.operators import pixel_bayes as pb
 from cauce.operators import thresholding as th
 from cauce.sources.tables import read_table
 
@@ -29,13 +32,6 @@ def image_threshold_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return th.threshold_costs(pixel_bins(spark, base_dir), "image_id")
 
 
-def _thresholds(spark, base_dir, bins=None):
-    bins = bins if bins is not None else pixel_bins(spark, base_dir)
-    costs = th.threshold_costs(bins, "image_id")
-    keys = images_with_pixels(spark, base_dir).select("image_id")
-    return th.optimal_threshold(costs, "image_id", keys), costs, bins
-
-
 def image_min_error_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     best = images_with_pixels(spark, base_dir).select("image_id", th.threshold_udf(LEVELS)("pixels").alias("best"))
     return best.select("image_id", "best.threshold", F.col("best.threshold").cast("double").alias("lo"), "best.cost")
@@ -55,15 +51,8 @@ def image_binarize(spark: SparkSession, base_dir: str) -> DataFrame:
 def image_threshold_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between each histogram and its two-piece normal model at the
     optimal threshold."""
-    best, costs, bins = _thresholds(spark, base_dir)
-    at = costs.join(best.select("image_id", F.col("threshold").alias("t")), ["image_id", "t"])
-    pieces = at.select("image_id", F.explode(F.array(
-        F.struct(F.lit(1).alias("piece"), F.col("p1").alias("P"), F.col("mean1").alias("mean"), F.col("var1").alias("var")),
-        F.struct(F.lit(2).alias("piece"), F.col("p2").alias("P"), F.col("mean2").alias("mean"), F.col("var2").alias("var")),
-    )).alias("x")).select("image_id", "x.*")
-    with_t = bins.join(best.select("image_id", "threshold"), "image_id")
-    dist = th.model_distance(with_t, "image_id", pieces, F.when(F.col("z") < F.col("threshold"), 1).otherwise(2))
-    return best.join(dist, "image_id").select("image_id", "threshold", "distance")
+    fits = images_with_pixels(spark, base_dir).select("image_id", th.threshold_fit_udf(LEVELS)("pixels").alias("fit"))
+    return fits.select("image_id", "fit.threshold", "fit.distance")
 
 
 def image_three_level(spark: SparkSession, base_dir: str, t1: int = T1, t2: int = T2) -> DataFrame:
@@ -81,12 +70,10 @@ def image_three_level(spark: SparkSession, base_dir: str, t1: int = T1, t2: int
 
 
 def image_three_class_moments(spark: SparkSession, base_dir: str, t1: int = T1, t2: int = T2) -> DataFrame:
-    bins = pixel_bins(spark, base_dir)
-    moments = th.region_moments(bins, "image_id", [t1, t2])
-    pieces = moments.select("image_id", F.col("region").alias("piece"), F.col("p").alias("P"), "mean", "var")
-    z = F.col("z")
-    dist = th.model_distance(bins, "image_id", pieces, F.when(z < t1, 1).when(z < t2, 2).otherwise(3))
-    return moments.join(dist, "image_id").select("image_id", "region", "p", "mean", "var", "distance")
+    fits = images_with_pixels(spark, base_dir).select("image_id", th.pieces_udf(LEVELS, [t1, t2])("pixels").alias("fit"))
+    regions = fits.select("image_id", "fit.p", "fit.mean", "fit.var", "fit.distance")
+    return regions.select("image_id", F.posexplode(F.arrays_zip("p", "mean", "var")).alias("at", "region"), "distance").select(
+        "image_id", (F.col("at") + 1).alias("region"), "region.p", "region.mean", "region.var", "distance")
 
 
 # ---- naive Bayes -------------------------------------------------------------
@@ -103,84 +90,65 @@ def test_images(spark: SparkSession, base_dir: str) -> DataFrame:
     return usable_images(spark, base_dir).where(F.col("split") == "test")
 
 
-def class_priors(train: DataFrame, group=()) -> DataFrame:
-    """(group…, label, n, prior)."""
-    group = list(group)
-    counts = train.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy(*group).agg(F.sum("n").alias("__t"))
-    joined = counts.join(totals, group) if group else counts.crossJoin(totals)
-    return joined.select(*group, "label", "n", (F.col("n") / F.col("__t")).alias("prior"))
-
+def class_priors(train: DataFrame) -> DataFrame:
+    """(label, n, prior)."""
+    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.agg(F.sum("n").alias("__t"))
+    return counts.crossJoin(totals).select("label", "n", (F.col("n") / F.col("__t")).alias("prior"))
 
-def long_pixels(images: DataFrame, keep=("label",)) -> DataFrame:
-    """(image_id, keep…, pos, value) with one row per pixel."""
-    return images.select("image_id", *keep, F.posexplode("pixels").alias("pos", "value"))
 
-
-def histogram_model(train: DataFrame, group=()) -> DataFrame:
-    """(group…, label, pos, value, n, p): frequency of each grey value per class
-    and position, p = n ÷ images of the class; unseen cells have no row."""
-    group = list(group)
-    cells = long_pixels(train, [*group, "label"]).groupBy(*group, "label", "pos", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    sizes = train.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("__nc"))
-    return cells.join(F.broadcast(sizes), [*group, "label"]).select(
-        *group, "label", "pos", "value", "n", (F.col("n") / F.col("__nc")).alias("p"))
-
-
-def gaussian_model(train: DataFrame, group=()) -> DataFrame:
-    """(group…, label, pos, n, mu, sigma): sample deviation, null for n < 2."""
-    group = list(group)
-    return long_pixels(train, [*group, "label"]).groupBy(*group, "label", "pos").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("value").cast("double")).alias("mu"),
-        F.stddev_samp(F.col("value").cast("double")).alias("sigma"))
+def long_pixels(images: DataFrame) -> DataFrame:
+    """(label, pos, value) with one row per pixel."""
+    return images.select("label", F.posexplode("pixels").alias("pos", "value"))
 
 
-MISSING_P = 1e-5
+def value_counts(train: DataFrame) -> DataFrame:
+    """(label, pos, value, n): images of each class with this grey value there; unseen cells have no row."""
+    return long_pixels(train).groupBy("label", "pos", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _argmin(scores: DataFrame, group) -> DataFrame:
-    return scores.groupBy(*group, "image_id").agg(
-        F.min_by("label", F.struct(F.round("score", 6), F.col("label"))).alias("prediction"))
+def histogram_model(train: DataFrame) -> DataFrame:
+    """(label, pos, value, n, p): frequency of each grey value per class
+    and position, p = n ÷ images of the class; unseen cells have no row."""
+    sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("__nc"))
+    return value_counts(train).join(F.broadcast(sizes), "label").select(
+        "label", "pos", "value", "n", (F.col("n") / F.col("__nc")).alias("p"))
 
 
-def histogram_predict(test: DataFrame, model: DataFrame, priors: DataFrame, group=()) -> DataFrame:
-    """(group…, image_id, prediction): the class minimising Σ −ln p − ln prior,
-    missing cells counting as p = 1e-5.  Only observed cells join; every
-    other pixel adds the constant −ln 1e-5."""
-    group = list(group)
-    base = PIXELS * -math.log(MISSING_P)
-    px = long_pixels(test, group)
-    hits = (px.join(model.select(*group, "label", "pos", "value", "p"), [*group, "pos", "value"])
-            .groupBy(*group, "image_id", "label")
-            .agg(F.sum(-F.log("p") + F.lit(math.log(MISSING_P))).alias("__corr")))
-    pairs = test.select(*group, "image_id").join(priors.select(*group, "label", "prior"), group) if group \
-        else test.select("image_id").crossJoin(F.broadcast(priors.select("label", "prior")))
-    scores = (pairs.join(hits, [*group, "image_id", "label"], "left")
-              .withColumn("score", F.lit(base) + F.coalesce("__corr", F.lit(0.0)) - F.log("prior")))
-    return _argmin(scores, group)
+def gaussian_model(train: DataFrame) -> DataFrame:
+    """(label, pos, n, mu, sigma): sample deviation, null for n < 2."""
+    return long_pixels(train).groupBy("label", "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("value").cast("double")).alias("mu"),
+        F.stddev_samp(F.col("value").cast("double")).alias("sigma"))
 
 
-SIGMA_FLOOR = 1e-3
+def histogram_predict(train: DataFrame, test: DataFrame) -> DataFrame:
+    """(image_id, label, prediction): the class minimising Σ −ln p − ln prior,
+    missing cells counting as p = 1e-5.  Null where there are no training images."""
+    sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy("label").toPandas()
+    labels = sizes["label"].to_numpy()
+    counts = pb.packed_counts(value_counts(train), labels, ["n"], PIXELS)[0]
+    n = sizes["n"].to_numpy()
+    best = pb.classifier(test.sparkSession, labels, n[None], [(counts, n)], pb.histogram_scores)
+    return test.select("image_id", "label", best("pixels", F.lit(0).cast("long"))[0].alias("prediction"))
 
 
-def gaussian_predict(test: DataFrame, model: DataFrame, priors: DataFrame, group=()) -> DataFrame:
-    """(group…, image_id, prediction) minimising Σ (ln σ + ln √(2π) +
+def gaussian_predict(test: DataFrame, model: DataFrame, priors: DataFrame) -> DataFrame:
+    """(image_id, prediction) minimising Σ (ln σ + ln √(2π) +
     (x − μ)²/(2σ²)) − ln prior, σ floored at 1e-3.  Each class's parameters
     travel as two 1,024-value arrays, so scoring needs no pixel shuffle."""
-    group = list(group)
-    sig = F.greatest(F.coalesce(F.col("sigma"), F.lit(SIGMA_FLOOR)), F.lit(SIGMA_FLOOR))
-    arrays = (model.groupBy(*group, "label")
+    sig = F.greatest(F.coalesce(F.col("sigma"), F.lit(pb.SIGMA_FLOOR)), F.lit(pb.SIGMA_FLOOR))
+    arrays = (model.groupBy("label")
               .agg(F.sort_array(F.collect_list(F.struct("pos", "mu", sig.alias("s")))).alias("__p"))
-              .join(priors.select(*group, "label", "prior"), [*group, "label"]))
-    pairs = test.select(*group, "image_id", "pixels").join(arrays, group) if group \
-        else test.select("image_id", "pixels").crossJoin(F.broadcast(arrays))
+              .join(priors.select("label", "prior"), "label"))
+    pairs = test.select("image_id", "pixels").crossJoin(F.broadcast(arrays))
     half_log_2pi = 0.5 * math.log(2 * math.pi)
     terms = F.zip_with("pixels", "__p", lambda x, m: F.log(m["s"]) + F.lit(half_log_2pi)
                        + F.pow(x.cast("double") - m["mu"], 2) / (2 * m["s"] * m["s"]))
-    scores = pairs.select(*group, "image_id", "label",
+    scores = pairs.select("image_id", "label",
                           (F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) - F.log("prior")).alias("score"))
-    return _argmin(scores, group)
+    return scores.groupBy("image_id").agg(
+        F.min_by("label", F.struct(F.round("score", 6), F.col("label"))).alias("prediction"))
 
 
 def image_class_priors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,10 +165,7 @@ def image_gaussian_bayes_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def image_histogram_bayes_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    train = training_images(spark, base_dir)
-    test = test_images(spark, base_dir)
-    pred = histogram_predict(test, histogram_model(train), class_priors(train))
-    return test.select("image_id", "label").join(pred, "image_id")
+    return histogram_predict(training_images(spark, base_dir), test_images(spark, base_dir))
 
 
 def image_gaussian_bayes_predict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,30 +177,33 @@ def image_gaussian_bayes_predict(spark: SparkSession, base_dir: str) -> DataFram
 
 def image_class_pixel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed counts per (label, pos, value) beside the fitted normal curve
-    scaled to the position's peak count."""
-    train = training_images(spark, base_dir)
-    counts = histogram_model(train).select("label", "pos", "value", "n")
-    fit = gaussian_model(train).select("label", "pos", "mu", "sigma")
-    peak = counts.groupBy("label", "pos").agg(F.max("n").alias("peak"))
-    ok = F.col("sigma").isNotNull() & (F.col("sigma") != 0)
-    fitted = F.col("peak") * F.exp(-F.pow(F.col("value") - F.col("mu"), 2) / (2 * F.col("sigma") * F.col("sigma")))
-    return (counts.join(peak, ["label", "pos"]).join(fit, ["label", "pos"])
-            .select("label", "pos", "value", "n", F.when(ok, fitted).alias("fitted")))
+    scaled to the position's peak count.
+
+    Mean and deviation come from the counts, at most 256 rows per class and position."""
+    at = Window.partitionBy("label", "pos")
+    n, value = F.col("n"), F.col("value").cast("double")
+    counts = value_counts(training_images(spark, base_dir)).select(
+        "*", F.sum("n").over(at).alias("images"), F.max("n").over(at).alias("peak"),
+        (F.sum(n * value).over(at) / F.sum("n").over(at)).alias("mu"))
+    off = F.pow(value - F.col("mu"), 2)
+    spread = counts.withColumn("var", F.try_divide(F.sum(n * off).over(at), F.col("images") - 1))
+    return spread.select("label", "pos", "value", "n", F.when(
+        F.col("var") > 0, F.col("peak") * F.exp(-off / (2 * F.col("var")))).alias("fitted"))
 
 
 def bhattacharyya_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between the grey-level distributions of every pair of classes."""
-    imgs = read_table(spark, base_dir, "grey_images").where(F.col("label").isNotNull() & F.col("pixels").isNotNull())
-    bins = th.bin_counts(imgs.select(F.col("image_id"), "label", "pixels"), "image_id", F.col("pixels"), LEVELS)
-    per_class = (bins.join(imgs.select("image_id", "label"), "image_id").groupBy("label", "z")
-                 .agg(F.sum("n").alias("n")))
-    totals = per_class.groupBy("label").agg(F.sum("n").alias("__t"))
-    p = per_class.join(totals, "label").select("label", "z", (F.col("n") / F.col("__t")).alias("p"))
-    a = p.select(F.col("label").alias("class_a"), "z", F.col("p").alias("pa"))
-    b = p.select(F.col("label").alias("class_b"), "z", F.col("p").alias("pb"))
-    bc = (a.join(b, "z").where(F.col("class_a") < F.col("class_b"))
-          .groupBy("class_a", "class_b").agg(F.sum(F.sqrt(F.col("pa") * F.col("pb"))).alias("__bc")))
-    return bc.select("class_a", "class_b", F.when(F.col("__bc") > 0, -F.log("__bc")).alias("distance"))
+    imgs = images_with_pixels(spark, base_dir).where(F.col("label").isNotNull())
+    per_class = th.bin_counts(imgs, "label", F.col("pixels"), LEVELS).groupBy("label", "z").agg(F.sum("n").alias("n"))
+    share = F.try_divide(F.col("n").cast("double"), F.sum("n").over(Window.partitionBy("label")))
+    # One row per grey level holds all classes, so that pairs need no join.
+    levels = (per_class.select("label", "z", share.alias("p"))
+              .groupBy("z").agg(F.collect_list(F.struct("label", "p")).alias("classes")))
+    pairs = (levels.select("classes", F.explode("classes").alias("a")).select("a", F.explode("classes").alias("b"))
+             .where("a.label < b.label"))
+    overlap = F.sum(F.sqrt(F.col("a.p") * F.col("b.p")))
+    return (pairs.groupBy(F.col("a.label").alias("class_a"), F.col("b.label").alias("class_b")).agg(overlap.alias("__bc"))
+            .select("class_a", "class_b", F.when(F.col("__bc") > 0, -F.log("__bc")).alias("distance")))
 
 
 def corrupt(pixels: Column, image_id: Column, seed: int, p0: float = 0.3, p1: float = 0.6) -> Column:
@@ -289,32 +257,51 @@ def image_digit_network(spark: SparkSession, base_dir: str, model_dir: str | Non
           for m in ("accuracy", "log_loss", "test_rows")])).alias("x")).select("x.*")
 
 
+def holdout_accuracies(images: DataFrame, rounds: int, seed: int, at_once: int = 5) -> DataFrame:
+    """(model, round, accuracy) of both naive Bayes models over seeded 70/30 splits, 63 at most.
+
+    One pass over the pixels counts for all rounds.  Then each pass over the images scores ``at_once`` rounds,
+    whose packed counts take about 10 MB a round with ten classes.
+    """
+    from cauce.functions.random import uniform
+    from cauce.session import cut_lineage, spread
+
+    spark = images.sparkSession
+    trains = [F.when(uniform(seed, F.lit(r), "image_id") < 0.7, F.lit(1 << r)).otherwise(0) for r in range(rounds)]
+    marked = spread(images.select("label", "pixels", reduce(add, trains).cast("long").alias("trains")))
+    cells = cut_lineage(pb.counts_by_fit(marked, "trains", rounds))
+    classes = pb.sizes_by_fit(marked, "trains", rounds).orderBy("label").toPandas()
+    labels, sizes = classes["label"].to_numpy(), classes.drop(columns="label").to_numpy().T
+    scored = []
+    for first in range(0, rounds, at_once):
+        some = range(first, min(first + at_once, rounds))
+        counts = pb.packed_counts(cells, labels, [f"n{r}" for r in some], PIXELS)
+        histogram = pb.classifier(spark, labels, sizes[some], list(zip(counts, sizes[some])), pb.histogram_scores)
+        normal = pb.classifier(spark, labels, sizes[some], [pb.normal_parameters(c) for c in counts], pb.normal_scores)
+        held_out = F.shiftright("trains", first)
+        both = marked.select("label", histogram("pixels", held_out).alias("histogram"),
+                             normal("pixels", held_out).alias("gaussian"))
+        for model in ("histogram", "gaussian"):
+            scored.append(both.select(F.lit(model).alias("model"), "label",
+                                      F.posexplode(model).alias("at", "prediction"))
+                          .select("model", (F.col("at") + first).alias("round"), "label", "prediction"))
+    return (reduce(DataFrame.unionByName, scored).where("prediction is not null").groupBy("model", "round")
+            .agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")))
+
+
 def bayes_classifier_comparison(spark: SparkSession, base_dir: str, rounds: int = 30, seed: int = 99,
                                 out_dir: str | None = None) -> DataFrame:
     """Both naive Bayes models over ``rounds`` seeded 70/30 splits.
 
-    The round is a group key of every fit and prediction, so all rounds run
-    as one distributed plan rather than thirty.  Outputs mean and population
-    deviation of accuracy per model, the two-sample KS statistic and p-value
-    between the accuracy samples, Jarque-Bera per model and the one-way F
-    across the two; per-round accuracies are stored.
+    Outputs mean and population deviation of accuracy per model, the two-sample
+    KS statistic and p-value between the accuracy samples, Jarque-Bera per model
+    and the one-way F across the two; per-round accuracies are stored.
     """
-    from cauce.functions.random import uniform
     from cauce.operators import stats
-    from cauce.session import cut_lineage, workspace
+    from cauce.session import workspace
 
-    rows = usable_images(spark, base_dir).where(F.col("label").isNotNull()).select("image_id", "label", "pixels")
-    rnd = spark.range(rounds).select(F.col("id").cast("int").alias("round"))
-    tagged = rows.crossJoin(F.broadcast(rnd)).withColumn(
-        "__train", uniform(seed, "round", "image_id") < 0.7)
-    train = tagged.where("__train").drop("__train")
-    test = tagged.where(~F.col("__train")).drop("__train")
-    priors = class_priors(train, ["round"])
-    h = histogram_predict(test, histogram_model(train, ["round"]), priors, ["round"]).withColumn("model", F.lit("histogram"))
-    g = gaussian_predict(test, gaussian_model(train, ["round"]), priors, ["round"]).withColumn("model", F.lit("gaussian"))
-    truth = test.select("round", "image_id", "label")
-    acc = (h.unionByName(g).join(truth, ["round", "image_id"])
-           .groupBy("model", "round").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")))
+    rows = usable_images(spark, base_dir).where(F.col("label").isNotNull())
+    acc = holdout_accuracies(rows, rounds, seed)
     path = f"{out_dir or workspace(spark, 'bayes-rounds')}/accuracies"
     acc.write.mode("overwrite").parquet(path)
     acc = spark.read.parquet(path)

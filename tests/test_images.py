@@ -1,4 +1,5 @@
 import math
+from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -9,10 +10,8 @@ from cauce.plans import audio, images
 
 
 def _round3(x):
-    # half-even at 3 decimals on the exact value
-    from decimal import ROUND_HALF_EVEN, Decimal
-    return float(Decimal(x.numerator) / Decimal(x.denominator)).__round__(12) if False else \
-        float((Decimal(x.numerator) / Decimal(x.denominator)).quantize(Decimal("0.001"), ROUND_HALF_EVEN))
+    """Half-even at 3 decimals on the exact value."""
+    return float((Decimal(x.numerator) / Decimal(x.denominator)).quantize(Decimal("0.001"), ROUND_HALF_EVEN))
 
 
 def brute_costs(counts):
@@ -93,11 +92,48 @@ def test_binarize_and_three_level_laws(spark, small_dir):
         assert 0 <= r.low + r.mid + r.high <= 1 + 1e-12
 
 
-def test_fit_distances_non_negative(spark, small_dir):
+def brute_pieces(counts, cuts):
+    """Moments between the cuts and the distance of their normal curves, one grey level at a time."""
+    total, edges = sum(counts), [-1, *cuts, 256]
+    moments = []
+    for lo, hi in zip(edges, edges[1:]):
+        inside = range(lo + 1, hi)
+        n = sum(counts[z] for z in inside)
+        mean = Fraction(sum(counts[z] * z for z in inside), n) if n else None
+        var = Fraction(sum(counts[z] * z * z for z in inside), n) - mean * mean if n else None
+        moments.append((_round3(Fraction(n, total)), _round3(mean) if n else None, _round3(var) if n else None))
+    overlap = 0.0
+    for z in range(256):
+        p, mean, var = moments[sum(z >= c for c in cuts)]
+        if not p or not var:
+            return moments, None
+        overlap += math.sqrt(p * math.exp(-(z - mean) ** 2 / (2 * var)) / math.sqrt(2 * math.pi * var) * counts[z] / total)
+    return moments, -math.log(overlap)
+
+
+def test_fitted_pieces_match_brute_force(spark, small_dir, grey):
+    counts = {i: np.bincount(p, minlength=256).tolist() for i, p in zip(grey.image_id, grey.pixels) if p is not None}
     for r in images.image_threshold_fit(spark, small_dir).collect():
-        assert r.distance is None or r.distance >= -1e-9
-    rows = images.image_three_class_moments(spark, small_dir).collect()
-    assert {r.region for r in rows} == {1, 2, 3}
+        assert r.threshold == brute_threshold(counts[r.image_id])[0]
+        assert r.distance == pytest.approx(brute_pieces(counts[r.image_id], [r.threshold])[1], abs=1e-12)
+    # The second pair of cuts leaves grey levels on both sides, so that all three curves exist.
+    for cuts in ((8, 170), (60, 150)):
+        rows = images.image_three_class_moments(spark, small_dir, *cuts).collect()
+        assert len(rows) == 3 * len(counts)
+        for r in rows:
+            moments, distance = brute_pieces(counts[r.image_id], cuts)
+            assert (r.p, r.mean, r.var) == moments[r.region - 1]
+            assert r.distance == (None if distance is None else pytest.approx(distance, abs=1e-12))
+
+
+def test_images_without_pixels_have_no_fit(spark, tmp_path):
+    rows = [(1, 3, "train", []), (2, 3, "train", [5, 5, 5]), (3, 3, "train", None)]
+    spark.createDataFrame(rows, "image_id long, label int, split string, pixels array<int>").write.parquet(
+        f"{tmp_path}/grey_images.parquet")
+    found = {r.image_id: r for r in images.image_threshold_fit(spark, str(tmp_path)).collect()}
+    assert {i: (r.threshold, r.distance) for i, r in found.items()} == {1: (0, None), 2: (0, None)}
+    three = images.image_three_class_moments(spark, str(tmp_path)).where("region = 1").collect()
+    assert {(r.image_id, r.p, r.mean, r.var, r.distance) for r in three} == {(1, None, None, None, None), (2, 1.0, 5.0, 0.0, None)}
 
 
 def test_audio_mask_laws(spark, small_dir):
@@ -112,42 +148,93 @@ def test_audio_mask_laws(spark, small_dir):
         assert r.threshold == brute_threshold(counts)[0]
 
 
-def test_bayes_fixtures(spark):
-    from cauce.plans.images import class_priors, histogram_model, histogram_predict, gaussian_model, gaussian_predict
-    import cauce.plans.images as im
-    old = im.PIXELS
-    im.PIXELS = 9
-    try:
-        def rows(spec):
-            return [(i, lab, [int(c) for c in digits]) for i, (lab, digits) in enumerate(spec)]
-        train = spark.createDataFrame(rows([(0, "111111111"), (1, "202020202"), (1, "020202020"), (2, "000111222"),
-                                            (2, "222111000"), (2, "111000222")]),
-                                      "image_id long, label int, pixels array<int>")
-        pri = {r.label: r.prior for r in class_priors(train).collect()}
-        assert pri == {0: 1 / 6, 1: 2 / 6, 2: 3 / 6}
-        model = histogram_model(train)
-        assert all(r.p == 1.0 for r in model.where("label = 0").collect())
-        test = spark.createDataFrame([(100, None, [0, 2, 0, 2, 0, 2, 0, 2, 0]), (101, None, [1, 2, 1, 1, 0, 0, 2, 2, 1])],
-                                     "image_id long, label int, pixels array<int>")
-        pred = {r.image_id: r.prediction for r in histogram_predict(test, model, class_priors(train)).collect()}
-        assert pred == {100: 1, 101: 2}
-        train2 = spark.createDataFrame(rows([(0, "111222133"), (0, "111222333"), (1, "202020202"), (1, "020202020"),
-                                             (2, "000111222"), (2, "222111000"), (2, "111000222")]),
-                                       "image_id long, label int, pixels array<int>")
-        g = gaussian_model(train2).orderBy("pos").collect()
-        assert [r.mu for r in g if r.label == 0] == [1, 1, 1, 2, 2, 2, 2, 3, 3]
-        assert all(abs(r.sigma - math.sqrt(2)) < 1e-12 for r in g if r.label == 1)
-        train3 = spark.createDataFrame(rows([(0, "111111111"), (0, "222222222"), (1, "202020202"), (1, "020202020"),
-                                             (2, "000111222"), (2, "222111000"), (2, "111000222")]),
-                                       "image_id long, label int, pixels array<int>")
-        test3 = spark.createDataFrame([(100, None, [0, 2, 0, 2, 0, 2, 0, 2, 0]),
-                                       (101, None, [1, 2, 1, 1, 0, 1, 2, 1, 1])],
-                                      "image_id long, label int, pixels array<int>")
-        pred3 = {r.image_id: r.prediction for r in gaussian_predict(test3, gaussian_model(train3),
-                                                                     class_priors(train3)).collect()}
-        assert pred3 == {100: 1, 101: 2}
-    finally:
-        im.PIXELS = old
+FLAT, CHECKS, ODD_CHECKS = [1] * 9, [2, 0, 2, 0, 2, 0, 2, 0, 2], [0, 2, 0, 2, 0, 2, 0, 2, 0]
+STRIPES = [[0, 0, 0, 1, 1, 1, 2, 2, 2], [2, 2, 2, 1, 1, 1, 0, 0, 0], [1, 1, 1, 0, 0, 0, 2, 2, 2]]
+SMALL_IMAGE = "image_id long, label int, pixels array<int>"
+
+
+def test_small_images_are_classified(spark, monkeypatch):
+    monkeypatch.setattr(images, "PIXELS", 9)
+
+    def frame(*rows):
+        return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], SMALL_IMAGE)
+
+    patterned = [(1, CHECKS), (1, ODD_CHECKS), *[(2, s) for s in STRIPES]]
+    train = frame((0, FLAT), *patterned)
+    assert {r.label: r.prior for r in images.class_priors(train).collect()} == {0: 1 / 6, 1: 2 / 6, 2: 3 / 6}
+    assert all(r.p == 1.0 for r in images.histogram_model(train).where("label = 0").collect())
+    found = images.histogram_predict(train, frame((None, ODD_CHECKS), (None, [1, 2, 1, 1, 0, 0, 2, 2, 1]))).collect()
+    assert [r.prediction for r in found] == [1, 2]
+    # Without training images there is nothing to predict; a value outside 0..255 was never seen.
+    assert images.histogram_predict(train.limit(0), frame((None, FLAT))).first().prediction is None
+    assert images.histogram_predict(train, frame((None, [*FLAT[1:], 999]))).first().prediction == 0
+
+    g = images.gaussian_model(frame((0, [1, 1, 1, 2, 2, 2, 1, 3, 3]), (0, [1, 1, 1, 2, 2, 2, 3, 3, 3]), *patterned)
+                              ).orderBy("pos").collect()
+    assert [r.mu for r in g if r.label == 0] == [1, 1, 1, 2, 2, 2, 2, 3, 3]
+    assert all(abs(r.sigma - math.sqrt(2)) < 1e-12 for r in g if r.label == 1)
+    train = frame((0, FLAT), (0, [2] * 9), *patterned)
+    test = frame((None, ODD_CHECKS), (None, [1, 2, 1, 1, 0, 1, 2, 1, 1]))
+    found = images.gaussian_predict(test, images.gaussian_model(train), images.class_priors(train)).orderBy("image_id")
+    assert [r.prediction for r in found.collect()] == [1, 2]
+
+
+def test_holdout_rounds_equal_separate_fits(spark, sf_dir):
+    """One pass for all rounds gives the accuracies of models fitted for each round alone."""
+    from pyspark.sql import functions as F
+
+    from cauce.functions.random import uniform
+    rows = images.usable_images(spark, sf_dir).where("label is not null")
+    got = {(r.model, r.round): r.accuracy for r in images.holdout_accuracies(rows, 7, seed=5, at_once=3).collect()}
+    assert len(got) == 14
+    for r in (0, 6):
+        trains = uniform(5, F.lit(r), "image_id") < 0.7
+        train, test = rows.where(trains), rows.where(~trains)
+        normal = images.gaussian_predict(test, images.gaussian_model(train), images.class_priors(train))
+        for model, found in (("histogram", images.histogram_predict(train, test)),
+                             ("gaussian", test.select("image_id", "label").join(normal, "image_id"))):
+            right = [x.label == x.prediction for x in found.collect()]
+            assert got[model, r] == pytest.approx(sum(right) / len(right), abs=1e-12)
+
+
+def test_histogram_predictions_match_brute_force(spark, sf_dir):
+    grey = pq.read_table(f"{sf_dir}/grey_images.parquet").to_pandas()
+    grey = grey[[p is not None and len(p) == 1024 for p in grey.pixels]]
+    train = grey[(grey.split == "train") & grey.label.notna()]
+    stacks = {int(c): np.stack(g.pixels) for c, g in train.groupby("label")}
+    for r in images.image_histogram_bayes_predict(spark, sf_dir).collect():
+        px = np.asarray(grey.loc[grey.image_id == r.image_id, "pixels"].iloc[0])
+        scores = {}
+        for c, stack in stacks.items():
+            p = (stack == px).mean(axis=0)
+            scores[c] = round(-np.log(np.where(p == 0, 1e-5, p)).sum() - math.log(len(stack) / len(train)), 6)
+        assert r.prediction == min(scores, key=lambda c: (scores[c], c))
+
+
+def test_class_profiles_and_distances_match_brute_force(spark, small_dir, grey):
+    full = grey[[p is not None and len(p) == 1024 for p in grey.pixels]]
+    train = full[(full.split == "train") & full.label.notna()]
+    stacks = {int(c): np.stack(g.pixels) for c, g in train.groupby("label")}
+    seen = 0
+    for r in images.image_class_pixel_profile(spark, small_dir).where("pos % 100 = 7").collect():
+        column = stacks[r.label][:, r.pos]
+        assert r.n == (column == r.value).sum()
+        sigma = column.std(ddof=1) if len(column) > 1 else 0
+        if sigma == 0:
+            assert r.fitted is None
+        else:
+            peak = np.bincount(column).max()
+            assert r.fitted == pytest.approx(peak * math.exp(-(r.value - column.mean()) ** 2 / (2 * sigma**2)), abs=1e-9)
+        seen += 1
+    assert seen
+
+    named = grey[grey.label.notna() & grey.pixels.notna()]
+    shares = {int(c): np.bincount(np.concatenate(list(g.pixels)), minlength=256) for c, g in named.groupby("label")}
+    found = images.bhattacharyya_classes(spark, small_dir).collect()
+    assert len(found) == len(shares) * (len(shares) - 1) // 2
+    for r in found:
+        p, q = (shares[c] / shares[c].sum() for c in (r.class_a, r.class_b))
+        assert r.distance == pytest.approx(-math.log(np.sqrt(p * q).sum()), abs=1e-12)
 
 
 def test_bayes_jobs_run(spark, small_dir):
@@ -159,7 +246,3 @@ def test_bayes_jobs_run(spark, small_dir):
     m = images.image_histogram_bayes_model(spark, small_dir)
     sums = m.groupBy("label", "pos").sum("p").collect()
     assert all(abs(r["sum(p)"] - 1) < 1e-9 for r in sums)
-    prof = images.image_class_pixel_profile(spark, small_dir).first()
-    assert prof is not None
-    bh = images.bhattacharyya_classes(spark, small_dir).collect()
-    assert all(r.distance is None or r.distance >= -1e-12 for r in bh)
