@@ -132,11 +132,11 @@ def average_precision(df: DataFrame, positive: Column, score: str) -> DataFrame:
 
 
 def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """One row: rmse and r2 = 1 − SSE / SST."""
+    """One row: rmse and r2 = 1 − SSE / SST, null where all labels are equal."""
     err = F.col(label).cast("double") - F.col(prediction).cast("double")
     stats = df.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.sum(err * err).alias("__sse"),
                    F.var_pop(F.col(label).cast("double")).alias("__v"), F.count(F.lit(1)).alias("__n"))
-    return stats.select("rmse", (F.lit(1.0) - F.col("__sse") / (F.col("__v") * F.col("__n"))).alias("r2"))
+    return stats.select("rmse", (F.lit(1.0) - F.try_divide(F.col("__sse"), F.col("__v") * F.col("__n"))).alias("r2"))
 
 
 def log_loss(df: DataFrame, label: str, probability: Column, eps: float = 1e-15) -> Column:
