@@ -104,3 +104,10 @@ def test_digit_network_separates_bright_bands(spark, tmp_path):
     folder = write_table(spark, tmp_path, "grey_images", rows)
     found = {m.metric: m.value for m in images.image_digit_network(spark, folder, f"{tmp_path}/net", max_iter=15).collect()}
     assert found["accuracy"] == 1.0 and found["test_rows"] == 20 and found["log_loss"] < 0.3
+
+
+def test_rows_for_fitting_lie_in_as_many_partitions_as_they_are_worth(spark):
+    rows = spark.range(0, 1000, numPartitions=16)
+    few, more = models.fitting_rows(rows), models.fitting_rows(rows, rows_per_task=300)
+    assert (few.rdd.getNumPartitions(), more.rdd.getNumPartitions()) == (1, 4)
+    assert sorted(r.id for r in few.collect()) == sorted(r.id for r in more.collect()) == list(range(1000))
