@@ -6,9 +6,10 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
-from cauce.operators import evaluation, models
+from cauce.operators import evaluation, margins, models
 from cauce.plans import houses, images, pets
 from cauce.sources.tables import SCHEMAS
 
@@ -111,3 +112,25 @@ def test_rows_for_fitting_lie_in_as_many_partitions_as_they_are_worth(spark):
     few, more = models.fitting_rows(rows), models.fitting_rows(rows, rows_per_task=300)
     assert (few.rdd.getNumPartitions(), more.rdd.getNumPartitions()) == (1, 4)
     assert sorted(r.id for r in few.collect()) == sorted(r.id for r in more.collect()) == list(range(1000))
+
+
+def test_margins_of_several_penalties_are_fitted_together(spark):
+    r = np.random.default_rng(3)
+    x = r.normal(size=(400, 2)) * [1, 10] + [5, 0]
+    side = np.where(x[:, 0] - 5 + x[:, 1] / 10 + r.normal(size=400) / 3 > 0, 1, -1)
+    rows = models.assemble(spark.createDataFrame([(float(a), float(b), 7.0, float(s > 0)) for (a, b), s in zip(x, side)],
+                                                 "a double, b double, same double, label double"), ["a", "b", "same"]).repartition(3)
+    penalties = [0.01, 1.0]
+    found = margins.fit_margins(rows, penalties)
+    spread = x.std(axis=0, ddof=1)
+
+    def loss(weights, penalty):
+        short = np.maximum(0, 1 - side * (x @ weights[:2] + weights[3]))
+        return short.mean() + penalty / 2 * ((weights[:2] * spread) ** 2).sum()
+
+    for weights, penalty in zip(found.T, penalties):
+        single = LinearSVC(regParam=penalty, maxIter=200).fit(rows)
+        known = loss(np.append(single.coefficients.toArray(), single.intercept), penalty)
+        assert weights[2] == 0 and loss(weights, penalty) <= known * 1.001
+    called = list(margins.calls_by_margin(found, np.column_stack([x, np.full(400, 7.0)])))
+    assert all(((c > 0) == (side > 0)).mean() > 0.85 for c in called)
