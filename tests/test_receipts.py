@@ -122,3 +122,11 @@ def test_sales_job_writes_reports(spark, sf_dir, tmp_path):
     csv = spark.read.option("header", "true").csv(str(tmp_path / "product_units"))
     assert csv.columns == ["name", "units"]
     assert len(list((tmp_path / "product_units").glob("*.csv"))) == 1
+
+
+def test_parsing_takes_few_files_at_a_time(spark):
+    """Plain rows reach Python in small groups, while a table of thousands of files would be held whole."""
+    texts = spark.range(0, 5000, numPartitions=16).select(F.concat("id", F.lit(".yaml")).alias("file_name"), F.lit("- numero_caja: 3\n- compras: []").alias("content"))
+    plan = receipts.parse_receipt_files(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "InPandas" not in plan
+    assert receipts.parse_receipt_files(texts).where("reason is null and register = 3 and size(items) = 0").count() == 5000
