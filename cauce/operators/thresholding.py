@@ -30,10 +30,10 @@ def _row_counts(values, size: int) -> np.ndarray:
 
 
 def bincount_udf(size: int):
-    """Arrow-batched per-row histogram: array of integer bins → ``size`` counts."""
-    @pandas_udf("array<long>")
-    def counts(values: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None else _row_counts(v, size) for v in values])
+    """Per-row histogram: array of integer bins → ``size`` counts.  Few rows reach Python at once, so memory doesn't grow with their number."""
+    @F.udf("array<long>", useArrow=False)
+    def counts(values):
+        return None if values is None else _row_counts(values, size).tolist()
     return counts
 
 
