@@ -231,10 +231,10 @@ def image_digit_network(spark: SparkSession, base_dir: str, model_dir: str | Non
                         max_iter: int = 100) -> DataFrame:
     """Feed-forward network 1024-512-512-10 on pixel ÷ 255, trained on the
     'train' split; test accuracy, mean cross-entropy and test row count."""
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     from cauce.operators.evaluation import log_loss
+    from cauce.operators.networks import fit_network
     from cauce.session import cut_lineage, workspace
 
     def prepared(df):
@@ -244,8 +244,7 @@ def image_digit_network(spark: SparkSession, base_dir: str, model_dir: str | Non
 
     train = cut_lineage(prepared(training_images(spark, base_dir)))
     test = cut_lineage(prepared(test_images(spark, base_dir)))
-    mlp = MultilayerPerceptronClassifier(layers=[PIXELS, 512, 512, 10], maxIter=max_iter, seed=seed, blockSize=128)
-    model = mlp.fit(train)
+    model = fit_network(train, [PIXELS, 512, 512, 10], max_iter, seed)
     model.write().overwrite().save(model_dir or f"{workspace(spark, 'digit-network')}/model")
     pred = model.transform(test).withColumn("__p", vector_to_array("probability"))
     p_true = F.element_at(F.col("__p"), F.col("label").cast("int") + 1)
