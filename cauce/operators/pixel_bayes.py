@@ -23,7 +23,7 @@ LEVELS = 256
 MISSING_P = 1e-5
 SIGMA_FLOOR = 1e-3
 #: Images scored at once; each holds one number per class and position.
-IMAGES_AT_ONCE = 64
+IMAGES_AT_ONCE = 16
 
 
 def counts_by_fit(images: DataFrame, trains: str, fits: int) -> DataFrame:
@@ -61,24 +61,38 @@ def normal_parameters(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, np.maximum(np.sqrt(squares / np.maximum(n - 1, 1)), SIGMA_FLOOR)
 
 
-def histogram_scores(pixels: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Σ −ln p for each class and image, p the share of the class's images with the same value at a position."""
-    seen = counts[:, np.arange(pixels.shape[1]), pixels].astype(np.float64)
+def histogram_costs(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """−ln p by class, position and value, p the share of the class's images with this value there."""
     size = np.log(np.maximum(sizes, 1))[:, None, None]
-    return np.where(seen > 0, size - np.log(np.maximum(seen, 1)), -math.log(MISSING_P)).sum(axis=-1)
+    return np.where(counts > 0, size - np.log(np.maximum(counts, 1)), -math.log(MISSING_P))
 
 
-def normal_scores(pixels: np.ndarray, mean: np.ndarray, sigma: np.ndarray) -> np.ndarray:
-    """Σ −ln density for each class and image under a normal for every position."""
-    far = (pixels[None] - mean[:, None]) / sigma[:, None]
-    return (far * far).sum(axis=-1) / 2 + np.log(sigma * math.sqrt(2 * math.pi)).sum(axis=-1)[:, None]
+def normal_costs(mean: np.ndarray, sigma: np.ndarray) -> np.ndarray:
+    """−ln density by class, position and value under a normal for every position."""
+    far = (np.arange(LEVELS + 1, dtype=np.float64) - mean[..., None]) / sigma[..., None]
+    return far * far / 2 + np.log(sigma * math.sqrt(2 * math.pi))[..., None]
+
+
+def _levels(pixels) -> np.ndarray:
+    """Grey values in two bytes each, all outside 0..255 as the last one."""
+    grey = np.asarray(pixels, dtype=np.float64)
+    return np.where((grey >= 0) & (grey < LEVELS), grey, LEVELS).astype(np.uint16)
+
+
+def total_costs(pixels: np.ndarray, by_cell: np.ndarray) -> np.ndarray:
+    """The sum over its pixels for each image and class.  ``by_cell`` has a row of classes for each position and value."""
+    positions = pixels.shape[1]
+    cells = np.arange(positions) * (LEVELS + 1) + pixels
+    return np.ones(positions) @ by_cell.take(cells, axis=0)
 
 
 def classifier(spark: SparkSession, labels: np.ndarray, sizes: np.ndarray, models: Sequence[tuple],
-               score: Callable[..., np.ndarray]):
-    """A function of (pixels, trains): for each model the class with the smallest score − ln prior.
+               costs: Callable[..., np.ndarray]):
+    """A function of (pixels, trains): for each model the class with the smallest sum of ``costs`` − ln prior.
 
-    Scores are compared at six decimals, and ties go to the lowest class.
+    A grey value costs the same in every image, so costs are worked out once for
+    a group of images and looked up for each pixel.
+    Sums are compared at six decimals, and ties go to the lowest class.
     A model gives null for images whose bit in ``trains`` is set, and where it has no class at all.
     ``sizes`` holds the training images by model and class.
     """
@@ -87,17 +101,18 @@ def classifier(spark: SparkSession, labels: np.ndarray, sizes: np.ndarray, model
     @pandas_udf("array<int>")
     def best(pixels: pd.Series, trains: pd.Series) -> pd.Series:
         found = np.full((len(pixels), len(sizes)), None, dtype=object)
+        grey = np.array([_levels(p) for p in pixels])
         for m, (model, size) in enumerate(zip(held.value, sizes)):
             rows = np.flatnonzero((trains.to_numpy() >> m) & 1 == 0)
-            if not size.any():
+            if not size.any() or not len(rows):
                 continue
             prior = np.where(size > 0, np.log(np.maximum(size, 1) / size.sum()), -np.inf)
+            by_cell = np.ascontiguousarray(np.moveaxis(costs(*model), 0, -1)).reshape(-1, len(labels))
             for i in range(0, len(rows), IMAGES_AT_ONCE):
                 part = rows[i:i + IMAGES_AT_ONCE]
-                grey = np.stack([np.asarray(pixels.iloc[r], dtype=np.float64) for r in part])
-                grey = np.where((grey >= 0) & (grey < LEVELS), grey, LEVELS).astype(np.int64)
-                totals = np.round(score(grey, *model) - prior[:, None], 6)
-                found[part, m] = labels[np.argmin(totals, axis=0)].tolist()
+                totals = np.round(total_costs(grey[part], by_cell) - prior, 6)
+                found[part, m] = labels[np.argmin(totals, axis=1)].tolist()
         return pd.Series(list(found))
 
-    return best
+    # Called nondeterministic so that filters on the outcome don't score each image again.
+    return best.asNondeterministic()

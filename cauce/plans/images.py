@@ -129,7 +129,7 @@ def histogram_predict(train: DataFrame, test: DataFrame) -> DataFrame:
     labels = sizes["label"].to_numpy()
     counts = pb.packed_counts(value_counts(train), labels, ["n"], PIXELS)[0]
     n = sizes["n"].to_numpy()
-    best = pb.classifier(test.sparkSession, labels, n[None], [(counts, n)], pb.histogram_scores)
+    best = pb.classifier(test.sparkSession, labels, n[None], [(counts, n)], pb.histogram_costs)
     return test.select("image_id", "label", best("pixels", F.lit(0).cast("long"))[0].alias("prediction"))
 
 
@@ -275,15 +275,15 @@ def holdout_accuracies(images: DataFrame, rounds: int, seed: int, at_once: int =
     for first in range(0, rounds, at_once):
         some = range(first, min(first + at_once, rounds))
         counts = pb.packed_counts(cells, labels, [f"n{r}" for r in some], PIXELS)
-        histogram = pb.classifier(spark, labels, sizes[some], list(zip(counts, sizes[some])), pb.histogram_scores)
-        normal = pb.classifier(spark, labels, sizes[some], [pb.normal_parameters(c) for c in counts], pb.normal_scores)
+        histogram = pb.classifier(spark, labels, sizes[some], list(zip(counts, sizes[some])), pb.histogram_costs)
+        normal = pb.classifier(spark, labels, sizes[some], [pb.normal_parameters(c) for c in counts], pb.normal_costs)
         held_out = F.shiftright("trains", first)
         both = marked.select("label", histogram("pixels", held_out).alias("histogram"),
                              normal("pixels", held_out).alias("gaussian"))
-        for model in ("histogram", "gaussian"):
-            scored.append(both.select(F.lit(model).alias("model"), "label",
-                                      F.posexplode(model).alias("at", "prediction"))
-                          .select("model", (F.col("at") + first).alias("round"), "label", "prediction"))
+        scored.append(both.select("label", F.posexplode(F.arrays_zip("histogram", "gaussian")).alias("at", "called"))
+                      .select((F.col("at") + first).alias("round"), "label", F.explode(F.create_map(
+                          F.lit("histogram"), "called.histogram", F.lit("gaussian"), "called.gaussian"))
+                          .alias("model", "prediction")))
     return (reduce(DataFrame.unionByName, scored).where("prediction is not null").groupBy("model", "round")
             .agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")))
 

@@ -246,3 +246,16 @@ def test_bayes_jobs_run(spark, small_dir):
     m = images.image_histogram_bayes_model(spark, small_dir)
     sums = m.groupBy("label", "pos").sum("p").collect()
     assert all(abs(r["sum(p)"] - 1) < 1e-9 for r in sums)
+
+
+def test_each_image_is_scored_once(spark):
+    """A filter on the outcome doesn't call the classifier a second time."""
+    from pyspark.sql import functions as F
+
+    from cauce.operators import pixel_bayes as pb
+    counts, sizes = np.ones((2, 9, 257), dtype=np.uint32), np.array([1, 1])
+    best = pb.classifier(spark, np.array([3, 5]), sizes[None], [(counts, sizes)], pb.histogram_costs)
+    found = spark.createDataFrame([(1, 3, FLAT)], SMALL_IMAGE).select(best("pixels", F.lit(0).cast("long")).alias("x"))
+    called = found.select(F.explode("x").alias("label")).where("label is not null")
+    assert called._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.label for r in called.collect()] == [3]
