@@ -109,35 +109,39 @@ def fit_adoption_models(spark: SparkSession, base_dir: str, seed: int = 42, kind
     by 5-fold cross-validated accuracy with folds drawn per pet_id.  Returns
     (test rows, {kind: fitted PipelineModel}).
 
-    Encoders and scaler are fitted once, and all fits read the same encoded rows."""
+    Encoders and scaler are fitted once, and all fits read the same encoded
+    rows.  A forest grown to the greatest depth answers for the others too."""
     from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LinearSVC, RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import IndexToString
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    from cauce.operators import models
-    from cauce.session import cut_lineage
+    from cauce.operators import models, tree_curves
+    from cauce.session import cut_lineage, workspace
 
-    rows = balance_classes(adoption_rows(spark, base_dir), LABEL, "pet_id")
+    known = models.fitting_rows(adoption_rows(spark, base_dir), rows_per_task=50_000)
+    rows = balance_classes(known, LABEL, "pet_id")
     train, test = models.seeded_split(rows, "pet_id", seed)
     train = cut_lineage(models.with_folds(train, "pet_id", seed + 1, 5))
     test = cut_lineage(test)
     label_indexer, stages = adoption_pipeline_stages()
     encoders = Pipeline(stages=[label_indexer, *stages]).fit(train)
-    encoded = models.fitting_rows(encoders.transform(train).select("label", "features", "fold"))
-    svm, forest = LinearSVC(), RandomForestClassifier(seed=seed)
-    grids = {"svm": (svm, ParamGridBuilder().addGrid(svm.maxIter, [10, 20]).addGrid(svm.regParam, [0.1, 0.01]).build()),
-             "forest": (forest, ParamGridBuilder().addGrid(forest.numTrees, [5, 20])
-                        .addGrid(forest.maxDepth, [2, 10]).build())}
+    encoded = models.fitting_rows(encoders.transform(train).select("label", "features", "fold"), rows_per_task=50_000)
+    svm = LinearSVC()
+    grid = ParamGridBuilder().addGrid(svm.maxIter, [10, 20]).addGrid(svm.regParam, [0.1, 0.01]).build()
+    # Remembering each row's node spares the walk from the root on every level.
+    forest = RandomForestClassifier(seed=seed, cacheNodeIds=True, checkpointInterval=-1)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=encoders.stages[0].labels)
 
     def tuned(kind: str) -> PipelineModel:
-        est, grid = grids[kind]
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=5,
-                            parallelism=parallelism,
-                            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), seed=seed)
-        return PipelineModel([*encoders.stages, cv.fit(encoded), to_text])
+        if kind == "forest":
+            model = tree_curves.tuned_forest(encoded, forest, [5, 20], [2, 10], workspace(spark, "adoption-folds"))
+        else:
+            model = CrossValidator(estimator=svm, estimatorParamMaps=grid, foldCol="fold", numFolds=5,
+                                   parallelism=parallelism,
+                                   evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), seed=seed).fit(encoded)
+        return PipelineModel([*encoders.stages, model, to_text])
 
     return test, dict(zip(kinds, models.run_parallel([partial(tuned, kind) for kind in kinds])))
 
